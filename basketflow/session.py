@@ -28,6 +28,7 @@ def local_session(app_name: str = "basketflow", cores: int = 8, shuffle_partitio
     """A local session for tests and small runs."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app_name)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
                .config("spark.driver.memory", "8g"))
     for k, v in RECOMMENDED_CONF.items():
