@@ -30,6 +30,9 @@ from basketflow.operators.sequence import with_sequence
 from basketflow.sources.warehouse import ORDERS, PRODUCTS, TRANSACTIONS
 
 FILE = "source_file"
+# Optional column of the staged lines giving the order in which files load; without it files load
+# in ascending source_file order.
+LOAD_KEY = "load_key"
 
 
 @dataclass
@@ -40,15 +43,20 @@ class LoadDelta:
     transactions: DataFrame
 
 
+def with_load_key(staged: DataFrame) -> DataFrame:
+    """Make sure the staged lines carry ``load_key`` (the file's place in the load order)."""
+    return staged if LOAD_KEY in staged.columns else staged.withColumn(LOAD_KEY, F.col(FILE))
+
+
 def distinct_products(staged: DataFrame) -> DataFrame:
     """Distinct (file, name, price) pairs of a batch; the price is not compared with the catalogue."""
-    return staged.select(FILE, F.col("s_product_name").alias("product_name"),
+    return staged.select(LOAD_KEY, FILE, F.col("s_product_name").alias("product_name"),
                          F.col("s_price").alias("product_price")).distinct()
 
 
 def distinct_orders(staged: DataFrame) -> DataFrame:
     """Collapse item lines to order headers per file; the total is copied, not recomputed."""
-    return staged.select(FILE, F.col("s_order_id").alias("order_id"),
+    return staged.select(LOAD_KEY, FILE, F.col("s_order_id").alias("order_id"),
                          F.col("s_store").alias("store_name"),
                          F.col("s_datetime").alias("datetime"),
                          F.col("s_total_price").alias("total_amount_spent")).distinct()
@@ -56,9 +64,9 @@ def distinct_orders(staged: DataFrame) -> DataFrame:
 
 def first_file_rows(rows: DataFrame, key: list[str]) -> DataFrame:
     """Rows of each key's earliest file only."""
-    first = rows.groupBy(*key).agg(F.min(FILE).alias("_first"))
+    first = rows.groupBy(*key).agg(F.min(LOAD_KEY).alias("_first"))
     return (rows.join(first, key)
-            .filter(F.col(FILE) == F.col("_first"))
+            .filter(F.col(LOAD_KEY) == F.col("_first"))
             .drop("_first"))
 
 
@@ -73,9 +81,10 @@ def new_products(staged: DataFrame, stored: DataFrame, one_price_per_name: bool
                                            "product_name", "left_anti")
     fresh = first_file_rows(pairs, ["product_name"])
     if one_price_per_name:
-        fresh = fresh.groupBy(FILE, "product_name").agg(F.min("product_price").alias("product_price"))
+        fresh = (fresh.groupBy(LOAD_KEY, FILE, "product_name")
+                 .agg(F.min("product_price").alias("product_price")))
     top = stored.agg(F.max("product_id")).first()[0] or 0
-    return with_sequence(fresh, [FILE, "product_name", "product_price"], "product_id", start=top + 1)
+    return with_sequence(fresh, [LOAD_KEY, "product_name", "product_price"], "product_id", start=top + 1)
 
 
 def new_orders(staged: DataFrame, stored: DataFrame, one_header_per_order: bool = False) -> DataFrame:
@@ -89,8 +98,8 @@ def new_orders(staged: DataFrame, stored: DataFrame, one_header_per_order: bool
     fresh = first_file_rows(headers, ["order_id"])
     if one_header_per_order:
         smallest = F.min(F.struct("store_name", "datetime", "total_amount_spent"))
-        fresh = (fresh.groupBy(FILE, "order_id").agg(smallest.alias("_h"))
-                 .select(FILE, "order_id", "_h.*"))
+        fresh = (fresh.groupBy(LOAD_KEY, FILE, "order_id").agg(smallest.alias("_h"))
+                 .select(LOAD_KEY, FILE, "order_id", "_h.*"))
     return fresh
 
 
@@ -101,10 +110,10 @@ def line_rollup(staged: DataFrame, products: DataFrame) -> DataFrame:
     stored catalogue dictates).  The products side is a dimension and is broadcast when adaptive
     execution measures it as small; otherwise the join shuffles on the name.
     """
-    lines = staged.select(FILE, F.col("s_order_id").alias("order_id"),
+    lines = staged.select(LOAD_KEY, FILE, F.col("s_order_id").alias("order_id"),
                           F.col("s_product_name").alias("product_name"), "s_price")
     keyed = lines.join(products.select("product_name", "product_id"), "product_name")
-    return (keyed.groupBy(FILE, "order_id", "product_id")
+    return (keyed.groupBy(LOAD_KEY, FILE, "order_id", "product_id")
             .agg(F.count("*").cast("int").alias("product_quantity"),
                  F.sum("s_price").cast("decimal(7,2)").alias("transaction_price")))
 
@@ -150,7 +159,7 @@ def apply_load(staged: DataFrame, store, one_price_per_name: bool = False,
     which to raise ``LoadInterrupted``.
     """
     store.create_if_absent()
-    delta = plan_load(staged, store, one_price_per_name, one_header_per_order)
+    delta = plan_load(with_load_key(staged), store, one_price_per_name, one_header_per_order)
     for table, rows in ((PRODUCTS, delta.products), (ORDERS, delta.orders),
                         (TRANSACTIONS, delta.transactions)):
         store.append(table, rows)
