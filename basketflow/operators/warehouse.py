@@ -139,7 +139,8 @@ def plan_load(staged: DataFrame, store, one_price_per_name: bool = False,
     Products are materialised first, because the fact rows look their ids up.
     """
     products_delta = new_products(staged, store.read(PRODUCTS), one_price_per_name).checkpoint(eager=True)
-    all_products = store.read(PRODUCTS).unionByName(products_delta.drop(FILE))
+    all_products = store.read(PRODUCTS).unionByName(
+        products_delta.select("product_id", "product_name", "product_price"))
     orders_delta = new_orders(staged, store.read(ORDERS), one_header_per_order).checkpoint(eager=True)
     facts_delta = new_transactions(staged, all_products, store.read(TRANSACTIONS)).checkpoint(eager=True)
     return LoadDelta(products_delta, orders_delta, facts_delta)
