@@ -160,7 +160,12 @@ def apply_load(staged: DataFrame, store, one_price_per_name: bool = False,
     which to raise ``LoadInterrupted``.
     """
     store.create_if_absent()
-    delta = plan_load(with_load_key(staged), store, one_price_per_name, one_header_per_order)
+    # The staged batch feeds all three deltas; keep it cached so each delta reads it once.
+    staged = with_load_key(staged).persist()
+    try:
+        delta = plan_load(staged, store, one_price_per_name, one_header_per_order)
+    finally:
+        staged.unpersist()
     for table, rows in ((PRODUCTS, delta.products), (ORDERS, delta.orders),
                         (TRANSACTIONS, delta.transactions)):
         store.append(table, rows)
