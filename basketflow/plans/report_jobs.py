@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
+from basketflow.operators import mining as M
 from basketflow.operators import reports as R
+from basketflow.sources.tables import clean_items
 from basketflow.sources.tables import read_table
 
 
@@ -98,6 +102,31 @@ def approx_top_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.top_products_by_units(t, p)
 
 
+def product_copurchase_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clusters of products linked by pairs bought together in at least 0.1% of orders."""
+    return M.copurchase_components(R.order_name_sets(*_wh(spark, tables_dir)))
+
+
+def product_name_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Catalogue and clean-file product names grouped by the item they denote, with a canonical name."""
+    stored = read_table(spark, tables_dir, "wh_products").select("product_name", F.lit(0).alias("n"))
+    seen = clean_items(spark, tables_dir).select("product_name", F.lit(1).alias("n"))
+    names = (stored.unionByName(seen).filter(F.col("product_name").isNotNull())
+             .groupBy("product_name").agg(F.sum("n").cast("bigint").alias("lines")))
+    return M.name_variant_groups(names)
+
+
+def daily_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each store's daily revenue forecast for 2024-03-18 to 2024-03-31 from earlier days."""
+    return M.revenue_forecast(read_table(spark, tables_dir, "wh_orders"), "2024-03-18", "2024-03-31")
+
+
+def next_item_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Five further products for each order from 2024-03-01 on, learned from earlier orders."""
+    lines = R.known_lines(*_wh(spark, tables_dir)).select("order_id", "product_id", "datetime")
+    return M.recommend_next_items(lines, "2024-03-01")
+
+
 # Reference SQL (DuckDB) for the reports, used by the tests.
 ORDERS_ONCE_SQL = """
 orders_once AS (
