@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketflow.operators.reports import REVENUE, orders_once, pair_counts
+from basketflow.operators.reports import orders_once, pair_counts
+from basketflow.session import materialize
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
@@ -21,11 +22,11 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     when no label changes.  The labels are checkpointed each round so the plan stays short.
     """
     both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).checkpoint(eager=True)
+    labels = materialize(nodes.select(F.col("node"), F.col("node").alias("label")), "labels")
     for _ in range(max_rounds):
         offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        new = (labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label"))
-               .checkpoint(eager=True))
+        new = materialize(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")),
+                          "labels")
         changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
         labels = new
         if changed.isEmpty():

@@ -1,8 +1,8 @@
 """Consecutive integer ids in a sort order, computed without funnelling rows into one task.
 
 A window ``row_number()`` with no partition moves every row to a single task.  Instead the rows are
-range-partitioned on the sort key and materialised, so partition membership is fixed; each
-partition numbers its own rows, and a prefix sum over the per-partition counts (one small row per
+range-partitioned on the sort key, sorted within each task and materialised with each row's rank
+in its task, so no second shuffle is needed; a prefix sum over the per-partition counts (one small row per
 partition) gives each partition its offset.
 """
 
@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.session import materialize
+
 
 def with_sequence(df: DataFrame, order_by: list[str | Column], name: str, start: int = 1,
                   partitions: int | None = None) -> DataFrame:
@@ -18,18 +20,21 @@ def with_sequence(df: DataFrame, order_by: list[str | Column], name: str, start:
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    placed = (df.repartitionByRange(n, *keys)
-                .withColumn("_part", F.spark_partition_id())
-                .checkpoint(eager=True))
-    local = placed.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*keys)))
+    # After the range exchange each task sorts its own rows; monotonically_increasing_id() then
+    # holds the partition index in its upper bits and the row's rank in the task in the lower 33.
+    placed = materialize(
+        df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+          .withColumn("_part", F.spark_partition_id())
+          .withColumn("_local", F.monotonically_increasing_id() - F.shiftleft(F.col("_part").cast("bigint"), 33)),
+        "sequence")
     counts = placed.groupBy("_part").agg(F.count("*").alias("_n"))
     offsets = counts.select(
         "_part",
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)))
         .alias("_before"))
     base = F.lit(int(start)).cast("bigint")
-    return (local.join(F.broadcast(offsets), "_part")
-            .withColumn(name, (base + F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local") - 1)
+    # One offset row per partition, so the broadcast side is bounded by the partition count.
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(name, (base + F.coalesce(F.col("_before"), F.lit(0)) + F.col("_local"))
                         .cast("bigint"))
             .drop("_part", "_local", "_before"))

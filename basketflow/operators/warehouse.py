@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.operators.sequence import with_sequence
+from basketflow.session import materialize
 from basketflow.sources.warehouse import ORDERS, PRODUCTS, TRANSACTIONS
 
 FILE = "source_file"
@@ -138,11 +139,11 @@ def plan_load(staged: DataFrame, store, one_price_per_name: bool = False,
 
     Products are materialised first, because the fact rows look their ids up.
     """
-    products_delta = new_products(staged, store.read(PRODUCTS), one_price_per_name).checkpoint(eager=True)
+    products_delta = materialize(new_products(staged, store.read(PRODUCTS), one_price_per_name), "new-products")
     all_products = store.read(PRODUCTS).unionByName(
         products_delta.select("product_id", "product_name", "product_price"))
-    orders_delta = new_orders(staged, store.read(ORDERS), one_header_per_order).checkpoint(eager=True)
-    facts_delta = new_transactions(staged, all_products, store.read(TRANSACTIONS)).checkpoint(eager=True)
+    orders_delta = materialize(new_orders(staged, store.read(ORDERS), one_header_per_order), "new-orders")
+    facts_delta = materialize(new_transactions(staged, all_products, store.read(TRANSACTIONS)), "new-facts")
     return LoadDelta(products_delta, orders_delta, facts_delta)
 
 

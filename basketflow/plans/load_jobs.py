@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators.staging import accepted_staging, file_verdicts, schema_errors, stage_lines
 from basketflow.operators.warehouse import FILE, apply_load
-from basketflow.session import work_area
+from basketflow.session import materialize, work_area
 from basketflow.sources.tables import clean_items, table_path
 from basketflow.sources.warehouse import ORDERS, PRODUCTS, TRANSACTIONS, ParquetWarehouse
 
@@ -78,7 +78,7 @@ def load_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per clean file: lines, whether accepted, and rows it added to each table."""
     store = stored_warehouse(spark, tables_dir, "load-report")
     lines = clean_items(spark, tables_dir)
-    checked = schema_errors(lines).checkpoint(eager=True)
+    checked = materialize(schema_errors(lines), "checked-lines")
     verdicts = file_verdicts(checked)
     good = verdicts.filter("accepted").select(FILE)
     delta = apply_load(stage_lines(checked.join(good, FILE, "left_semi")), store)

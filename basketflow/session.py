@@ -11,7 +11,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: adaptive execution for runtime re-planning and skew splitting,
 # UTC so that zoned landing times never shift a date.
@@ -54,9 +54,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_area(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` beside the checkpoint folder's contents."""
+    """A fresh folder path for one run of ``job`` beside the checkpoint folder's contents."""
     root = checkpoint_root(spark)
-    path = os.path.join(root.rstrip("/"), "basketflow", f"{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", ""), exist_ok=True)
-    return path
+    return os.path.join(root.rstrip("/"), "basketflow", f"{job}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df: DataFrame, job: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet in the shared work area and return the stored rows.
+
+    This cuts the lineage like a reliable checkpoint but computes the plan a single time, and the
+    stored files survive the loss of any executor.
+    """
+    path = work_area(df.sparkSession, job)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
