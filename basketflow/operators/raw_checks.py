@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.items import anchored_name, anchored_price
-from basketflow.functions.keys import order_id_full, order_id_hash
+from basketflow.functions.keys import order_id_full, with_order_id
 from basketflow.functions.text import MISSING_TOKENS, split_basket, title_case
 from basketflow.functions.times import format_clean_time, parse_sale_time, utc_date
 from basketflow.operators.staging import money
@@ -86,7 +86,7 @@ def full_order_ids(raw: DataFrame, salt: str = "") -> DataFrame:
 
 
 def with_short_ids(raw: DataFrame) -> DataFrame:
-    return kept_sales(raw).withColumn("order_id", order_id_hash("timestamp", "store", "customer_name"))
+    return with_order_id(kept_sales(raw), "timestamp", "store", "customer_name")
 
 
 def order_id_collisions(raw: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.items import item_name, item_price
-from basketflow.functions.keys import order_id_hash
+from basketflow.functions.keys import with_order_id
 from basketflow.functions.text import is_present, split_basket, title_case
 from basketflow.functions.times import format_clean_time, parse_sale_time
 
@@ -58,8 +58,7 @@ def judge_sales(kept: DataFrame, day_first: bool = False) -> DataFrame:
         lambda p, i: F.struct((i + 1).alias("item_pos"), p.alias("item"),
                               item_name(p).alias("product_name"), item_price(p).alias("price")),
     )
-    return (kept
-            .withColumn("order_id", order_id_hash("timestamp", "store", "customer_name"))
+    return (with_order_id(kept, "timestamp", "store", "customer_name")
             .withColumn("sale_time", parse_sale_time("timestamp", day_first=day_first))
             .withColumn("pieces", pieces)
             .withColumn("n_pieces", F.size("pieces"))

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from basketflow.functions.items import anchored_name, anchored_price, item_name, item_price
-from basketflow.functions.keys import order_id_full, order_id_hash
+from basketflow.functions.keys import order_id_full, order_id_hash, with_order_id
 from basketflow.functions.text import is_present, split_basket, title_case
 from basketflow.functions.times import format_clean_time, parse_clean_time, parse_sale_time
 from basketflow.operators.staging import money
@@ -44,6 +44,23 @@ def test_order_id_is_ten_leading_digits_of_sha256(spark, key):
     assert got == str(digest)[:10]
 
 
+def test_staged_order_id_matches_expression_and_digest(spark):
+    # made-up sale keys: odd texts, an empty field, non-ASCII and nulls
+    keys = [("2023-07-01 09:00", "Leeds", "Ann Lee"), ("", "", ""), ("01/02/2023 10:00", "Café", "Zoë"),
+            (None, "Leeds", "Ann Lee"), ("x", None, "y"), ("9" * 40, "s" * 70, "c,d")]
+    df = spark.createDataFrame(keys, "a string, b string, c string")
+    rows = with_order_id(df, "a", "b", "c").select("a", "b", "c", "order_id",
+                                                   order_id_hash("a", "b", "c").alias("expr")).collect()
+    assert len(rows) == len(keys)
+    for r in rows:
+        assert r.order_id == r.expr
+        if None in (r.a, r.b, r.c):
+            assert r.order_id is None
+        else:
+            digest = int(hashlib.sha256((r.a + r.b + r.c).encode("utf-8")).hexdigest(), 16)
+            assert r.order_id == str(digest)[:10]
+
+
 def test_full_order_id_separates_fields(spark):
     df = spark.createDataFrame([("ab", "c", "d"), ("a", "bc", "d"), ("ab", "c", "d")], "a string, b string, c string")
     ids = [r[0] for r in df.select(order_id_full("a", "b", "c")).collect()]
