@@ -7,7 +7,7 @@ passage in another language is found and single odd words are not.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -48,7 +48,7 @@ def trigrams(texts: pa.Array) -> tuple[Words, np.ndarray, np.ndarray]:
     return words, (mixed * np.uint32(0x27D4EB2F)) >> np.uint32(17), script
 
 
-def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def trigram_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each language has a trigram bucket, and under BUCKETS + s how often script s."""
     total: dict[str, np.ndarray] = {}
     for batch in by_bytes(batches, "text"):
@@ -71,16 +71,23 @@ def train_languages(labelled: DataFrame, most_texts: int = 2000) -> LanguageMode
     """
     labelled = labelled.where("text is not null and language is not null")
     sizes = {r["language"]: r["n"] for r in labelled.groupBy("language").agg(F.count("*").alias("n")).collect()}
-    languages = sorted(sizes)
+    if not sizes:
+        return language_model([])
+    share = F.create_map(*(F.lit(x) for k, n in sorted(sizes.items()) for x in (k, min(1.0, most_texts / n))))
+    chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share[F.col("language")] * 1_000_000)
+    counted = (chosen.select("text", "language").mapInArrow(trigram_counts, "language string, bucket long, n long")
+               .groupBy("language", "bucket").agg(F.sum("n").alias("n")))
+    return language_model(counted.toArrow().to_batches())
+
+
+def language_model(counted: Iterable[pa.RecordBatch]) -> LanguageModel:
+    """The model that counts of (language, bucket, n) give; each pair comes once."""
+    rows = [row for batch in counted for row in zip(*(c.to_pylist() for c in batch.columns))]
+    languages = sorted({language for language, _, _ in rows})
     grams, scripts = np.zeros((BUCKETS, len(languages))), np.zeros((8, len(languages)))
-    if languages:
-        share = F.create_map(*(F.lit(x) for k in languages for x in (k, min(1.0, most_texts / sizes[k]))))
-        chosen = labelled.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < share[F.col("language")] * 1_000_000)
-        counted = (chosen.select("text", "language").mapInArrow(_counts, "language string, bucket long, n long")
-                   .groupBy("language", "bucket").agg(F.sum("n").alias("n")).toPandas())
-        for language, bucket, n in zip(counted["language"], counted["bucket"], counted["n"]):
-            held, at = (grams, bucket) if bucket < BUCKETS else (scripts, bucket - BUCKETS)
-            held[at, languages.index(language)] = n
+    for language, bucket, n in rows:
+        held, at = (grams, bucket) if bucket < BUCKETS else (scripts, bucket - BUCKETS)
+        held[at, languages.index(language)] = n
     grams += 0.5
     return LanguageModel(languages, np.log(grams / grams.sum(axis=0)).astype(np.float32),
                          scripts >= 0.01 * np.maximum(scripts.sum(axis=0), 1))
@@ -141,7 +148,7 @@ def label_words(scores: np.ndarray, first: np.ndarray, switch: float) -> np.ndar
 def predict_languages(model, switch: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = pa.array(model.value.languages, pa.string())
-        for batch in by_bytes(batches, "text"):
+        for batch in by_bytes(batches, "text", 1 << 21):
             words, grams, script = trigrams(batch.column("text"))
             labels = label_words(word_scores(model.value, words, grams, script), words.first, switch)
             size = np.where(script > 0, words.end - words.start, 0)

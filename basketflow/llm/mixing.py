@@ -96,8 +96,8 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (3, 1, 2), shar
     """How much of each document a mix of all sources takes.
 
     ``documents`` has doc_id, source and text.  Returns one row for each of its rows: doc_id,
-    source, size (words), source_size, target (of its source), taken (words, repeats counted) and
-    slot (the first slot of the mix that holds it; null where none does).  A source's taken words add up
+    size (words), source_size, target (of its source), taken (words, repeats counted), slot (the first
+    slot of the mix that holds it; null where none does) and source.  A source's taken words add up
     to its target, rounded.  Reruns agree.  Null and empty texts have size 0 and are not taken; a null source
     is a source.  Rows that repeat are taken one by one.
     """
@@ -124,7 +124,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (3, 1, 2), shar
              .groupBy("source", "row").agg(F.sum(words).alias("taken"), F.min("slot").alias("slot"))
              .withColumnsRenamed({"source": "of", "row": "of_row"}))
     return rows.join(taken, F.col("source").eqNullSafe(F.col("of")) & (F.col("row") == F.col("of_row")), "left").select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "slot")
+        "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"), "slot", "source")
 
 
 def document_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

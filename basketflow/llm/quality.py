@@ -1,15 +1,15 @@
 """Quality rules in DataFrame operations only: base statistics of each text, then a likelihood ratio.
 
-Token n-grams are hashed into a fixed number of buckets.  Two multinomials over the buckets, one of
+N-grams are hashed into a fixed number of buckets.  Two multinomials over the buckets, one of
 trusted texts and one of the whole corpus, give each n-gram a log ratio, and a text's mean ratio is
 its score (after Xie et al., "Data Selection for Language Models via Importance Resampling").
 """
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+import math
 
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 BUCKETS = 1 << 14
 WHITE_SPACE = " \t\n\x0b\f\r"
@@ -24,76 +24,79 @@ def text_words(text: Column) -> Column:
 def repeated_words(rows: DataFrame, words: str, name: str, window: int = 3) -> DataFrame:
     """Add ``name``: how many words lie in a run of ``window`` words that the text holds more than once.
 
-    Runs are sorted by hash, with their places, so equal ones are neighbours; the places of
-    repeated runs, sorted again, cover at most ``window`` words each up to the next.
+    Each run is one number: its hash, rounded down to a multiple of the number of words, plus its
+    place.  Sorted, equal runs are neighbours.  The places of repeated runs, sorted again, cover at
+    most ``window`` words each up to the next.
     """
-    word = lambda i, k: F.get(F.col(words), i + k)
+    n = F.size(words).cast("long")
+    run = lambda i: F.shiftrightunsigned(F.xxhash64(*(F.get(F.col(words), i + k) for k in range(window))), 1)
     places = F.when(F.size(words) >= window, F.sequence(F.lit(0), F.size(words) - window)).otherwise(F.array().cast("array<int>"))
-    runs = F.array_sort(F.transform(places, lambda i: F.struct(F.xxhash64(*(word(i, k) for k in range(window))).alias("h"), i.alias("i"))))
-    rows = rows.withColumn("_runs", runs)
-    same = lambda x, i, k: F.coalesce(F.get(F.col("_runs"), i + k)["h"] == x["h"], F.lit(False))
-    found = F.filter(F.col("_runs"), lambda x, i: same(x, i, -1) | same(x, i, 1))
-    rows = rows.withColumn("_places", F.array_sort(F.transform(found, lambda x: x["i"])))
-    covered = F.transform(F.col("_places"), lambda p, i: F.least(F.lit(window), F.coalesce(F.get(F.col("_places"), i + 1) - p, F.lit(window))))
+    rows = rows.withColumn("_runs", F.sort_array(F.transform(places, lambda i: run(i) - run(i) % n + i)))
+    same = lambda x, y: F.coalesce(x - x % n == y - y % n, F.lit(False))
+    found = F.filter("_runs", lambda x, i: same(x, F.get(F.col("_runs"), i - 1)) | same(x, F.get(F.col("_runs"), i + 1)))
+    rows = rows.withColumn("_places", F.sort_array(F.transform(found, lambda x: x % n)))
+    covered = F.transform("_places", lambda p, i: F.least(F.lit(window), F.coalesce(F.get(F.col("_places"), i + 1) - p, F.lit(window))))
     return rows.withColumn(name, F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x)).drop("_runs", "_places")
 
 
-def n_grams(rows: DataFrame, text: str, name: str) -> DataFrame:
-    """Add ``name``: the bucket of each token and of each pair of neighbours.
+def n_grams(words: Column, i: Column, word: Column) -> tuple[Column, Column]:
+    """Buckets of the i-th word and of the endings of it and the next, three characters each.
 
-    A token is a run of letters, of digits or of other characters.
+    Endings keep the punctuation behind a word, and are frequent enough to be counted in pairs.
     """
-    rows = rows.withColumn("_tokens", F.regexp_extract_all(F.coalesce(F.col(text), F.lit("")), F.lit(r"\p{L}+|\p{N}+|[^\p{L}\p{N}\s]+"), F.lit(0)))
+    ending = lambda w: F.substring(w, -3, 3)
     bucket = lambda *x: F.pmod(F.xxhash64(*x), F.lit(BUCKETS)).cast("int")
-    grams = F.flatten(F.transform(F.col("_tokens"), lambda t, i: F.array(bucket(t), bucket(t, F.get(F.col("_tokens"), i + 1)))))
-    return rows.withColumn(name, grams).drop("_tokens")
+    return bucket(word), bucket(ending(word), ending(F.get(words, i + 1)))
 
 
-def log_ratios(documents: DataFrame, trusted: DataFrame) -> np.ndarray:
-    """For each bucket, the log of its share in trusted texts over its share in all texts."""
-    def counts(texts: DataFrame) -> np.ndarray:
-        found = n_grams(texts.select("text"), "text", "grams").select(F.explode("grams").alias("bucket")).groupBy("bucket").count()
-        out = np.zeros(BUCKETS)
-        for bucket, n in found.collect():  # at most BUCKETS rows
-            out[bucket] = n
-        return out
-    target, raw = counts(trusted), counts(documents)
-    target, raw = target / max(target.sum(), 1), raw / max(raw.sum(), 1)
-    even = 0.01 / BUCKETS
-    return np.log((target + even) / (raw + even)) if target.any() else np.zeros(BUCKETS)
+def log_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
+    """For each bucket, the log of its share in the trusted documents over its share in all."""
+    flagged = (documents.join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("good"))), "doc_id", "left")
+               .select("good", text_words(F.coalesce("text", F.lit(""))).alias("words")))
+    grams = F.transform("words", lambda w, i: F.array(*n_grams(F.col("words"), i, w)))
+    counts = (flagged.select("good", F.explode(F.flatten(grams)).alias("bucket")).groupBy("bucket")
+              .agg(F.count("*").alias("n"), F.count("good").alias("good")).collect())  # at most BUCKETS rows
+    all_n, good_n = sum(r["n"] for r in counts), sum(r["good"] for r in counts)
+    even, out = 0.01 / BUCKETS, [0.0] * BUCKETS
+    for r in counts if good_n else ():
+        out[r["bucket"]] = math.log((r["good"] / good_n + even) / (r["n"] / all_n + even))
+    return out
 
 
-def judge_quality(documents: DataFrame, trusted: DataFrame, least_score: float = -0.15) -> DataFrame:
+def judge_quality(documents: DataFrame, trusted: DataFrame, least_score: float = -0.5, most_trusted: int = 20_000) -> DataFrame:
     """Base statistics, the score and the verdict for each row of documents (doc_id, text).
 
     Returns doc_id, n_words, word_chars, n_symbols (characters of ``#*$%&|<>``), n_dup_lines (lines
     with a word, equal to an earlier one), n_repeat_words (words in 3-word runs that occur
-    twice or more), base_failed (under 50 words, or more than half of them repeated), score and
-    kept.  A text is kept where it passes the base rules and its mean log ratio between
-    ``trusted`` texts and the whole corpus is at least ``least_score``.
+    twice or more), base_failed (under 50 words, or more than half of them repeated), kept and score.
+    A text is kept where it passes the base rules and the mean log ratio of its n-grams, between
+    trusted documents and the whole corpus, is at least ``least_score``.
 
-    Null and empty texts have zeros, score 0, and fail.  Without trusted texts every score is 0.
+    ``trusted`` has the doc_id of trusted documents.  The target statistics come from up to
+    ``most_trusted`` of them, chosen by hash; those of the corpus from all documents.  Null and
+    empty texts have zeros, score 0, and fail.  Without trusted documents every score is 0.
     Repeated rows come back repeated.
     """
+    target = trusted.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_trusted)
+    # One constant for the plan, as text: thousands of numbers would each be an expression.
+    ratios = F.split(F.lit(" ".join(f"{x:.3f}" for x in log_ratios(documents, target))), " ").cast("array<float>")
     text = F.coalesce("text", F.lit(""))
-    ratios = F.lit(log_ratios(documents, trusted))
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(WHITE_SPACE))) > 0)
-    rows = documents.select("doc_id", text.alias("text")).select(
-        "doc_id", "text", text_words(F.col("text")).alias("words"), lines.alias("lines"))
+    rows = documents.select("doc_id", text_words(text).alias("words"), lines.alias("lines"),
+                            F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"))
     rows = repeated_words(rows, "words", "n_repeat_words")
-    rows = n_grams(rows, "text", "grams")
-    total = F.aggregate("grams", F.lit(0.0), lambda a, g: a + F.get(ratios, g))
+    ratio = F.transform("words", lambda w, i: sum(F.get(ratios, g) for g in n_grams(F.col("words"), i, w)))
+    total = F.aggregate(ratio, F.lit(0.0), lambda a, x: a + x)
     rows = rows.select(
         "doc_id", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        F.regexp_count("text", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"),
-        (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
-        F.when(F.size("grams") > 0, total / F.size("grams")).otherwise(0.0).alias("score"))
+        "n_symbols", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
+        F.when(F.size("words") > 0, total / (2 * F.size("words"))).otherwise(0.0).alias("score"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
-    return rows.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= least_score))
+    return (rows.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= least_score))
+            .select(*(c for c in rows.columns if c != "score"), "base_failed", "kept", "score"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The verdict on every document; those labelled as good are the trusted texts."""
-    documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
-    good = spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1").select("doc_id").distinct()
-    return judge_quality(documents, documents.join(good, "doc_id", "left_semi"))
+    """The verdict on every document; those labelled as good are the trusted ones."""
+    return judge_quality(spark.read.parquet(f"{tables_dir}/documents.parquet"),
+                         spark.read.parquet(f"{tables_dir}/labels.parquet").where("quality = 1"))

@@ -43,7 +43,7 @@ def range_minimum(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.n
 
 
 def _windows(least_words: int):
-    """Each line's window: the lines from it on that hold ``least_words``; with its fingerprint.
+    """The shortest windows of whole lines that hold ``least_words``, from and up to each line, with fingerprints.
 
     A gram is the same with half the words.  The smallest gram hash inside a window is its
     fingerprint, so two texts that share a run of ``least_words`` share a fingerprint in it.
@@ -58,13 +58,18 @@ def _windows(least_words: int):
             gram_end, end = upto(-(-least_words // 2)), upto(least_words)
             ranges = RangeHash(words.hashes(), WORD_BASE)
             whole = np.flatnonzero((end - lines >= least_words) & (end <= words.first[text + 1]))
-            last = np.searchsorted(gram_end, end[whole], "right") - 1
+            # The shortest window up to each line's end, where it is another one, so that runs are covered up to their last line.
+            line_end = ends[1:len(lines) + 1]
+            from_line = np.searchsorted(lines, line_end - least_words, "right") - 1
+            more = (from_line >= 0) & (text[from_line] == text) & (end[from_line] != line_end)
+            end, whole = np.concatenate([end[whole], line_end[more]]), np.concatenate([whole, from_line[more]])
+            last = np.searchsorted(gram_end, end, "right") - 1
             prints = range_minimum(ranges.of(lines, np.minimum(gram_end, len(words.start))), whole, last)
             begin = words.first[text[whole]]
             yield pa.RecordBatch.from_arrays([
                 batch.column("id").take(pa.array(text[whole])), batch.column("key").take(pa.array(text[whole])),
-                pa.array(prints.view(np.int64)), pa.array(ranges.of(lines[whole], end[whole]).view(np.int64)),
-                pa.array(lines[whole] - begin, pa.int32()), pa.array(end[whole] - begin, pa.int32()),
+                pa.array(prints.view(np.int64)), pa.array(ranges.of(lines[whole], end).view(np.int64)),
+                pa.array(lines[whole] - begin, pa.int32()), pa.array(end - begin, pa.int32()),
             ], ["id", "key", "print", "window", "start", "end"])
     return run
 
