@@ -10,7 +10,7 @@ def test_later_passages_go(spark):
     rng = random.Random(5)
     passage, short = prose(rng, 79) + " End.", prose(rng, 30) + " End."
     own = [prose(rng, rng.randint(10, 90), 1700) + f" End{i}." for i in range(60)]
-    rows = [(i, f"{t} {passage} {own[i - 1]}" if i % 3 == 0 else f"{t}\n{short}", "en", "a", 0) for i, t in enumerate(own)]
+    rows = [(i, f"{t} {passage} {own[i - 1] if i else ''}".strip() if i % 3 == 0 else f"{t}\n{short}", "en", "a", 0) for i, t in enumerate(own)]
     got = {r.doc_id: r.text for r in drop_repeated_runs(frame(spark, rows)).collect()}
     assert passage in got[0]
     for i, t in enumerate(own):
