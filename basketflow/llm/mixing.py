@@ -104,7 +104,7 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = (3, 1, 2), shar
     draw = F.xxhash64("doc_id", F.lit(seed))
     sizes = materialize(documents.select("doc_id", "source", F.coalesce(word_count(F.col("text")), F.lit(0)).alias("size"))
                         .withColumn("draw", draw), "sizes")
-    parts = max(1, sizes.count() // 50_000)
+    parts = max(1, sizes.count() // 5_000)
     targets = materialize(source_targets(sizes, weights, share, most_repeats), "targets")
     placed = materialize(running_totals(
         sizes.withColumn("part", F.shiftrightunsigned("draw", 33) * parts / F.lit(float(1 << 31)).cast("double")).withColumn("part", F.floor("part")),

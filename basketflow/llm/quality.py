@@ -21,41 +21,48 @@ def text_words(text: Column) -> Column:
     return F.when(F.length(bare) > 0, F.split(bare, "[ \\t\\n\\x0b\\f\\r]+")).otherwise(F.array().cast("array<string>"))
 
 
-def repeated_words(rows: DataFrame, words: str, name: str, window: int = 3) -> DataFrame:
+def with_hashes(rows: DataFrame, words: str) -> DataFrame:
+    """Add ``hashes`` of the words and ``endings``, hashes of their last three characters."""
+    return rows.withColumn("hashes", F.transform(words, lambda w: F.xxhash64(w))).withColumn(
+        "endings", F.transform(words, lambda w: F.xxhash64(F.substring(w, -3, 3))))
+
+
+def repeated_words(rows: DataFrame, hashes: str, name: str, window: int = 3) -> DataFrame:
     """Add ``name``: how many words lie in a run of ``window`` words that the text holds more than once.
 
-    Each run is one number: its hash, rounded down to a multiple of the number of words, plus its
-    place.  Sorted, equal runs are neighbours.  The places of repeated runs, sorted again, cover at
-    most ``window`` words each up to the next.
+    Each run is one number: the upper bits of its hash, and its place in the lower ones, as many as
+    the places need.  Sorted, equal runs are neighbours.  The places of repeated runs, sorted
+    again, cover at most ``window`` words each up to the next.
     """
-    n = F.size(words).cast("long")
-    run = lambda i: F.shiftrightunsigned(F.xxhash64(*(F.get(F.col(words), i + k) for k in range(window))), 1)
-    places = F.when(F.size(words) >= window, F.sequence(F.lit(0), F.size(words) - window)).otherwise(F.array().cast("array<int>"))
-    rows = rows.withColumn("_runs", F.sort_array(F.transform(places, lambda i: run(i) - run(i) % n + i)))
-    same = lambda x, y: F.coalesce(x - x % n == y - y % n, F.lit(False))
-    found = F.filter("_runs", lambda x, i: same(x, F.get(F.col("_runs"), i - 1)) | same(x, F.get(F.col("_runs"), i + 1)))
-    rows = rows.withColumn("_places", F.sort_array(F.transform(found, lambda x: x % n)))
+    rows = rows.withColumn("_upper", F.coalesce(F.expr(f"-shiftleft(1L, length(bin(size({hashes}))))"), F.lit(0).cast("long")))
+    upper = lambda x: x.bitwiseAND(F.col("_upper"))
+    behind = lambda i: [F.get(F.col(hashes), i + k) for k in range(1, window)]
+    first = F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - (window - 1), F.lit(0)))
+    rows = rows.withColumn("_runs", F.sort_array(F.transform(first, lambda h, i: upper(F.xxhash64(h, *behind(i))).bitwiseOR(i.cast("long")))))
+    same = lambda x, i: F.coalesce(upper(x) == upper(F.get(F.col("_runs"), i)), F.lit(False))
+    found = F.filter("_runs", lambda x, i: same(x, i + 1) | same(x, i - 1))
+    rows = rows.withColumn("_places", F.sort_array(F.transform(found, lambda x: x - upper(x))))
     covered = F.transform("_places", lambda p, i: F.least(F.lit(window), F.coalesce(F.get(F.col("_places"), i + 1) - p, F.lit(window))))
-    return rows.withColumn(name, F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x)).drop("_runs", "_places")
+    return rows.withColumn(name, F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x)).drop("_upper", "_runs", "_places")
 
 
-def n_grams(words: Column, i: Column, word: Column) -> tuple[Column, Column]:
-    """Buckets of the i-th word and of the endings of it and the next, three characters each.
-
-    Endings keep the punctuation behind a word, and are frequent enough to be counted in pairs.
-    """
-    ending = lambda w: F.substring(w, -3, 3)
-    bucket = lambda *x: F.pmod(F.xxhash64(*x), F.lit(BUCKETS)).cast("int")
-    return bucket(word), bucket(ending(word), ending(F.get(words, i + 1)))
+def bucket(hashed: Column) -> Column:
+    return hashed.bitwiseAND(F.lit(BUCKETS - 1).cast("long")).cast("int")
 
 
 def log_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
-    """For each bucket, the log of its share in the trusted documents over its share in all."""
+    """For each bucket, the log of its share in the trusted documents over its share in all.
+
+    The n-grams are single words, and pairs of neighbours' last three characters: endings keep the
+    punctuation behind a word, and are frequent enough to be counted in pairs.
+    """
     flagged = (documents.join(F.broadcast(trusted.select("doc_id", F.lit(1).alias("good"))), "doc_id", "left")
-               .select("good", text_words(F.coalesce("text", F.lit(""))).alias("words")))
-    grams = F.transform("words", lambda w, i: F.array(*n_grams(F.col("words"), i, w)))
-    counts = (flagged.select("good", F.explode(F.flatten(grams)).alias("bucket")).groupBy("bucket")
-              .agg(F.count("*").alias("n"), F.count("good").alias("good")).collect())  # at most BUCKETS rows
+               .select("good", text_words(F.coalesce("text", F.lit(""))).alias("word"))
+               .withColumn("next", F.slice("word", F.lit(2), F.size("word"))))
+    ending = lambda c: F.xxhash64(F.substring(c, -3, 3))
+    grams = F.array(bucket(F.xxhash64("word")), bucket(F.xxhash64(ending("word"), ending("next"))))
+    counts = (flagged.select("good", F.inline(F.arrays_zip("word", "next"))).select("good", F.explode(grams).alias("bucket"))
+              .groupBy("bucket").agg(F.count("*").alias("n"), F.count("good").alias("good")).collect())  # at most BUCKETS rows
     all_n, good_n = sum(r["n"] for r in counts), sum(r["good"] for r in counts)
     even, out = 0.01 / BUCKETS, [0.0] * BUCKETS
     for r in counts if good_n else ():
@@ -63,6 +70,15 @@ def log_ratios(documents: DataFrame, trusted: DataFrame) -> list[float]:
     return out
 
 
+def mean_ratio(hashes: str, endings: str, ratios: Column) -> Column:
+    """The mean log ratio of a text's n-grams; 0 without words."""
+    last = F.xxhash64(F.lit(None).cast("string"))  # as behind the last word there is none
+    pair = lambda e, i: F.xxhash64(e, F.coalesce(F.get(F.col(endings), i + 1), last))
+    one = F.aggregate(hashes, F.lit(0.0), lambda a, h: a + F.get(ratios, bucket(h)))
+    two = F.aggregate(F.transform(endings, pair), F.lit(0.0), lambda a, h: a + F.get(ratios, bucket(h)))
+    return F.when(F.size(hashes) > 0, (one + two) / (2 * F.size(hashes))).otherwise(0.0)
+
+
 def judge_quality(documents: DataFrame, trusted: DataFrame, least_score: float = -0.5, most_trusted: int = 20_000) -> DataFrame:
     """Base statistics, the score and the verdict for each row of documents (doc_id, text).
 
@@ -84,13 +100,11 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, least_score: float =
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(WHITE_SPACE))) > 0)
     rows = documents.select("doc_id", text_words(text).alias("words"), lines.alias("lines"),
                             F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"))
-    rows = repeated_words(rows, "words", "n_repeat_words")
-    ratio = F.transform("words", lambda w, i: sum(F.get(ratios, g) for g in n_grams(F.col("words"), i, w)))
-    total = F.aggregate(ratio, F.lit(0.0), lambda a, x: a + x)
+    rows = repeated_words(with_hashes(rows, "words"), "hashes", "n_repeat_words")
     rows = rows.select(
         "doc_id", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
         "n_symbols", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
-        F.when(F.size("words") > 0, total / (2 * F.size("words"))).otherwise(0.0).alias("score"))
+        mean_ratio("hashes", "endings", ratios).alias("score"))
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (rows.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= least_score))
             .select(*(c for c in rows.columns if c != "score"), "base_failed", "kept", "score"))

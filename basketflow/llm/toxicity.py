@@ -45,7 +45,7 @@ def word_buckets(words: Words) -> np.ndarray:
     ranges = words.range_hash(lower=True)
     ends = [words.end, *(np.minimum(words.start + n, words.end) for n in PREFIXES)]
     return np.stack([mix(ranges.of(words.start, end) + np.uint64(k)) >> np.uint64(64 - BUCKET_BITS)
-                     for k, end in enumerate(ends)], axis=1).astype(np.int64)
+                     for k, end in enumerate(ends)], axis=1).astype(np.int32)
 
 
 def convolve(added: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -73,9 +73,10 @@ def train_filters(buckets: np.ndarray, first: np.ndarray, toxic: np.ndarray, epo
                   rate: float = 0.05, seed: int = 5) -> tuple[np.ndarray, np.ndarray, float]:
     """Fit embeddings, filters and the last layer; the first dimension starts as each bucket's log odds."""
     rng = np.random.default_rng(seed)
-    texts = np.repeat(np.arange(len(toxic)), np.diff(first))
-    pairs = np.unique(np.concatenate([texts * (1 << BUCKET_BITS) + column for column in buckets.T]))
-    held = [np.bincount(pairs[toxic[pairs >> BUCKET_BITS] == k] & ((1 << BUCKET_BITS) - 1), minlength=1 << BUCKET_BITS) for k in (0, 1)]
+    texts, held = np.repeat(np.arange(len(toxic)) << BUCKET_BITS, np.diff(first)), np.zeros((2, 1 << BUCKET_BITS))
+    for column in buckets.T:
+        pairs = np.unique(texts + column)
+        np.add.at(held, (toxic[pairs >> BUCKET_BITS], pairs & ((1 << BUCKET_BITS) - 1)), 1)
     sizes = np.maximum(np.bincount(toxic, minlength=2), 1)
     odds = np.log((held[1] + 2 * sizes[1] / sizes.sum()) / sizes[1]) - np.log((held[0] + 2 * sizes[0] / sizes.sum()) / sizes[0])
 
@@ -167,15 +168,16 @@ def train_toxicity(sample: pa.Table, least_examples: int = 10) -> ToxicityModel:
     if len(set(toxic.tolist())) < 2:
         return ToxicityModel(np.zeros((1 << BUCKET_BITS, sum(WIDTHS) * FILTERS), np.float32),
                              np.zeros(len(WIDTHS) * FILTERS), 0.0, languages, np.full(count, 4.0))
-    words = Words(texts, SEPARATORS)
-    buckets, fitted = word_buckets(words), np.arange(len(toxic)) % 5 > 0
-    size = np.diff(words.first)
-    begins = np.concatenate([[0], np.cumsum(size[fitted])])
-    filters, weights, bias = train_filters(buckets[np.repeat(fitted, size)], begins, toxic[fitted])
+    fitted, buckets, sizes = np.arange(len(toxic)) % 5 > 0, [], [[0]]
+    for batch in _slices(texts.filter(pa.array(fitted))):
+        words = Words(batch, SEPARATORS)
+        buckets.append(word_buckets(words))
+        sizes.append(np.diff(words.first))
+    filters, weights, bias = train_filters(np.concatenate(buckets), np.cumsum(np.concatenate(sizes)), toxic[fitted])
     model = ToxicityModel(filters, weights, bias, languages, np.zeros(count))
 
     checked = pa.array(~fitted) if len({*toxic[~fitted]}) > 1 else pa.array(np.ones(len(toxic), bool))
-    level, language = levels(model, texts.filter(checked))
+    level, language = (np.concatenate(x) for x in zip(*(levels(model, batch) for batch in _slices(texts.filter(checked)))))
     toxic = toxic[np.asarray(checked)]
     model.thresholds[:] = best_threshold(level, toxic)
     for k in range(count):
@@ -185,6 +187,11 @@ def train_toxicity(sample: pa.Table, least_examples: int = 10) -> ToxicityModel:
     return model
 
 
+def _slices(texts: pa.Array) -> Iterator[pa.Array]:
+    """The texts in parts that need little memory."""
+    return (batch.column("text") for batch in by_bytes(iter([pa.record_batch([texts], ["text"])]), "text", 1 << 18))
+
+
 def _summed(batches: Iterator[pa.RecordBatch]) -> list[pa.RecordBatch]:
     found = list(batches)
     if not found:
