@@ -30,15 +30,18 @@ def with_hashes(rows: DataFrame, words: str) -> DataFrame:
 def repeated_words(rows: DataFrame, hashes: str, name: str, window: int = 3) -> DataFrame:
     """Add ``name``: how many words lie in a run of ``window`` words that the text holds more than once.
 
-    Each run is one number: the upper bits of its hash, and its place in the lower ones, as many as
-    the places need.  Sorted, equal runs are neighbours.  The places of repeated runs, sorted
-    again, cover at most ``window`` words each up to the next.
+    Most texts repeat no run, and their count of distinct runs tells so.  In the others each run is one
+    number: the upper bits of its hash, and its place in the lower ones, as many as the places
+    need.  Sorted, equal runs are neighbours.  The places of repeated runs, sorted again, cover at
+    most ``window`` words each up to the next.
     """
-    rows = rows.withColumn("_upper", F.coalesce(F.expr(f"-shiftleft(1L, length(bin(size({hashes}))))"), F.lit(0).cast("long")))
-    upper = lambda x: x.bitwiseAND(F.col("_upper"))
     behind = lambda i: [F.get(F.col(hashes), i + k) for k in range(1, window)]
     first = F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - (window - 1), F.lit(0)))
-    rows = rows.withColumn("_runs", F.sort_array(F.transform(first, lambda h, i: upper(F.xxhash64(h, *behind(i))).bitwiseOR(i.cast("long")))))
+    rows = rows.withColumn("_upper", F.coalesce(F.expr(f"-shiftleft(1L, length(bin(size({hashes}))))"), F.lit(0).cast("long")))
+    rows = rows.withColumn("_runs", F.transform(first, lambda h, i: F.xxhash64(h, *behind(i))))
+    upper = lambda x: x.bitwiseAND(F.col("_upper"))
+    placed = F.sort_array(F.transform("_runs", lambda h, i: upper(h).bitwiseOR(i.cast("long"))))
+    rows = rows.withColumn("_runs", F.when(F.size(F.array_distinct("_runs")) < F.size("_runs"), placed).otherwise(F.array().cast("array<long>")))
     same = lambda x, i: F.coalesce(upper(x) == upper(F.get(F.col("_runs"), i)), F.lit(False))
     found = F.filter("_runs", lambda x, i: same(x, i + 1) | same(x, i - 1))
     rows = rows.withColumn("_places", F.sort_array(F.transform(found, lambda x: x - upper(x))))
@@ -100,14 +103,13 @@ def judge_quality(documents: DataFrame, trusted: DataFrame, least_score: float =
     lines = F.filter(F.split(text, "\n"), lambda x: F.length(F.btrim(x, F.lit(WHITE_SPACE))) > 0)
     rows = documents.select("doc_id", text_words(text).alias("words"), lines.alias("lines"),
                             F.regexp_count(text, F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"))
-    rows = repeated_words(with_hashes(rows, "words"), "hashes", "n_repeat_words")
-    rows = rows.select(
+    rows = with_hashes(rows, "words").select(
         "doc_id", F.size("words").cast("long").alias("n_words"), F.length(F.array_join("words", "")).cast("long").alias("word_chars"),
-        "n_symbols", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
-        mean_ratio("hashes", "endings", ratios).alias("score"))
+        "n_symbols", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"), "hashes", "endings")
+    rows = repeated_words(rows.withColumn("score", mean_ratio("hashes", "endings", ratios)).drop("endings"), "hashes", "n_repeat_words")
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     return (rows.withColumn("base_failed", failed).withColumn("kept", ~failed & (F.col("score") >= least_score))
-            .select(*(c for c in rows.columns if c != "score"), "base_failed", "kept", "score"))
+            .select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score"))
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
