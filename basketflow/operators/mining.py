@@ -1,9 +1,8 @@
 """Co-purchase graph clusters, catalogue name repair, a daily revenue forecast and next-item
 recommendations, all over the warehouse tables.
 
-Each one is a handful of joins and aggregations: graph components by iterated label propagation
-(one join and one aggregation per round, lineage cut every round), forecasts by windowed
-averages per store and weekday, and recommendations by summing co-purchase counts per order.
+Each one is a handful of joins and aggregations: graph components by star contractions, forecasts by
+weighted averages per store and weekday, and recommendations by summing co-purchase counts per order.
 """
 
 from __future__ import annotations
@@ -11,35 +10,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.operators.components import connected_components
 from basketflow.operators.reports import orders_once, pair_counts
+from basketflow.operators.sequence import with_sequence
 from basketflow.session import materialize
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Smallest reachable node of every node (``node``, ``component``), by label propagation.
-
-    Each round every node takes the smallest label among itself and its neighbours; rounds stop
-    when no label changes.  The labels are checkpointed each round so the plan stays short.
-    """
-    both = edges.select("a", "b").unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    labels = materialize(nodes.select(F.col("node"), F.col("node").alias("label")), "labels")
-    for _ in range(max_rounds):
-        offered = both.join(labels.withColumnRenamed("node", "b"), "b").select(F.col("a").alias("node"), "label")
-        new = materialize(labels.unionByName(offered).groupBy("node").agg(F.min("label").alias("label")),
-                          "labels")
-        changed = new.join(labels.withColumnRenamed("label", "old"), "node").filter(F.col("label") != F.col("old"))
-        labels = new
-        if changed.isEmpty():
-            break
-    return labels.select("node", F.col("label").alias("component"))
-
-
 def copurchase_components(sets: DataFrame, min_share: float = 0.001) -> DataFrame:
     """Clusters of product names linked by pairs bought together in at least ``min_share`` of orders."""
     n_orders = sets.select("order_id").distinct().count()
     links = pair_counts(sets).filter(F.col("orders") >= F.lit(min_share * n_orders))
     nodes = sets.select(F.col("product_name").alias("node")).distinct()
-    comp = connected_components(nodes, links)
+    comp = (nodes.join(connected_components(links.select("a", "b")), "node", "left")
+            .select("node", F.coalesce("component", "node").alias("component")))
     size = comp.groupBy("component").agg(F.count("*").alias("component_size"))
     return comp.join(size, "component").select(F.col("node").alias("product_name"), "component", "component_size")
 
@@ -50,24 +33,29 @@ def name_key(c) -> F.Column:
     return F.trim(F.regexp_replace(letters, r"\s+", " "))
 
 
-def name_variant_groups(names: DataFrame, min_prefix: int = 3) -> DataFrame:
+def name_variant_groups(names: DataFrame) -> DataFrame:
     """Group product names (``product_name``, ``lines``) that denote one item.
 
-    Names with equal keys are one group; a name whose key is a proper prefix (at least
-    ``min_prefix`` letters) of other keys, as a cut-short name is, joins the group of the most used
-    of them.  The canonical name of a group is its most used spelling.  Prefixes are generated per
-    key (at most its length), so the join is bounded by name length, not by the catalogue size.
+    Names with equal keys are one group.  A key that breaks off inside a word of a more used key is
+    a name cut short and joins that group, the most used one where there are several; a plain drink
+    and its flavours stay apart.  A name without letters is its own key.  The canonical name of a
+    group is its most used spelling.  Prefixes are generated per key (at most its length), so the
+    join is bounded by name length, not by the catalogue size.
     """
-    keyed = names.withColumn("key", name_key("product_name")).filter(F.col("key") != "")
+    key = name_key("product_name")
+    keyed = names.withColumn("key", F.when(key == "", F.col("product_name")).otherwise(key))
     per_key = keyed.groupBy("key").agg(F.sum("lines").alias("key_lines"))
-    prefixes = (per_key.select("key", "key_lines",
-                               F.explode(F.sequence(F.lit(min_prefix), F.greatest(F.length("key") - 1, F.lit(min_prefix))))
-                               .alias("n"))
-                .filter(F.col("n") < F.length("key"))
-                .select(F.substring("key", 1, F.col("n").cast("int")).alias("prefix"), "key", "key_lines"))
-    best_longer = (prefixes.groupBy("prefix")
-                   .agg(F.max_by("key", F.struct("key_lines", F.col("key"))).alias("longer")))
-    target = (per_key.join(best_longer, per_key.key == best_longer.prefix, "left")
+    longer = (per_key.filter(F.length("key") > 1)
+              .select(F.col("key").alias("longer"), F.col("key_lines").alias("longer_lines"),
+                      F.explode(F.sequence(F.lit(1), F.length("key") - 1)).alias("n"))
+              .withColumn("short", F.expr("substring(longer, 1, n)"))
+              .filter(F.expr("substring(longer, n, 2) not like '% %'")))
+    cut = (longer.join(per_key, longer.short == per_key.key).filter(F.col("key_lines") < F.col("longer_lines"))
+           .select("short", "longer", "longer_lines"))
+    # A key that is cut short itself takes no others: they join the group that it joins.
+    whole = cut.join(cut.select(F.col("short").alias("longer")).distinct(), "longer", "left_anti")
+    best = whole.groupBy("short").agg(F.max_by("longer", F.struct("longer_lines", "longer")).alias("longer"))
+    target = (per_key.join(best, per_key.key == best.short, "left")
               .select("key", F.coalesce("longer", "key").alias("group_key")))
     grouped = keyed.join(target, "key")
     w = Window.partitionBy("group_key").orderBy(F.desc("lines"), "product_name")
@@ -91,15 +79,19 @@ def daily_revenue(orders: DataFrame) -> DataFrame:
             .select("store_name", "sale_date", F.coalesce(F.col("revenue"), F.lit(0)).cast("double").alias("revenue")))
 
 
-def revenue_forecast(orders: DataFrame, first_test_day: str, last_test_day: str, weeks: int = 6) -> DataFrame:
-    """Forecast per store and test day: the mean revenue of the same weekday over the last
-    ``weeks`` weeks before the first test day (only earlier days are used)."""
+def revenue_forecast(orders: DataFrame, first_test_day: str, last_test_day: str, half_life_weeks: float = 3.0) -> DataFrame:
+    """Forecast per store and test day: the weighted mean revenue of the same weekday before the
+    first test day.
+
+    All earlier days count, with a weight that halves every ``half_life_weeks``.
+    """
     daily = daily_revenue(orders)
     start = F.to_date(F.lit(first_test_day))
-    fit = daily.filter((F.col("sale_date") < start) & (F.col("sale_date") >= F.date_sub(start, 7 * weeks)))
-    profile = (fit.groupBy("store_name", F.dayofweek("sale_date").alias("dow"))
-               .agg(F.avg("revenue").alias("forecast")))
-    level = fit.groupBy("store_name").agg(F.avg("revenue").alias("level"))
+    weight = F.pow(F.lit(0.5), F.datediff(start, "sale_date") / (7 * half_life_weeks))
+    fit = daily.filter(F.col("sale_date") < start).withColumn("weight", weight)
+    mean = F.try_divide(F.sum(F.col("revenue") * F.col("weight")), F.sum("weight"))
+    profile = fit.groupBy("store_name", F.dayofweek("sale_date").alias("dow")).agg(mean.alias("forecast"))
+    level = fit.groupBy("store_name").agg(mean.alias("level"))
     test = daily.filter(F.col("sale_date").between(start, F.to_date(F.lit(last_test_day)))).select(
         "store_name", "sale_date")
     return (test.withColumn("dow", F.dayofweek("sale_date"))
@@ -108,38 +100,34 @@ def revenue_forecast(orders: DataFrame, first_test_day: str, last_test_day: str,
                     F.coalesce("forecast", "level", F.lit(0.0)).cast("double").alias("forecast")))
 
 
-def recommend_next_items(lines: DataFrame, split_day: str, k: int = 5, popular_pool: int = 50) -> DataFrame:
+def recommend_next_items(lines: DataFrame, split_day: str, k: int = 5) -> DataFrame:
     """Top ``k`` further products for each test order, from co-purchases in earlier orders.
 
     ``lines`` holds (order_id, product_id, datetime).  Orders before ``split_day`` train; later
     orders with two or more products are tested with their largest product id hidden.  A
     candidate's score is the sum over the order's remaining products p of
-    n(p, candidate) / n(p); popular products fill any place left.  Candidate lists are per order
-    and bounded by the catalogue; the popular pool is a fixed-size list.
+    n(p, candidate) / n(p).  The most popular products fill any place left: an order that holds h
+    products needs the first h + k of them at most.
     """
-    sets = lines.select("order_id", "product_id", F.to_date("datetime").alias("d")).distinct()
+    sets = materialize(lines.select("order_id", "product_id", F.to_date("datetime").alias("d")).distinct(), "order-sets")
     day = F.to_date(F.lit(split_day))
     train = sets.filter(F.col("d") < day).select("order_id", "product_id")
     popularity = train.groupBy("product_id").agg(F.count("*").alias("n"))
-    pool = [r[0] for r in popularity.orderBy(F.desc("n"), "product_id").limit(popular_pool).collect()]
-    co = pair_counts(train.withColumn("product_id", F.col("product_id")), item="product_id")
+    co = materialize(pair_counts(train, item="product_id"), "pair-counts")
     co_both = (co.select("a", "b", "orders").unionByName(co.select(F.col("b").alias("a"), F.col("a").alias("b"), "orders"))
                .join(popularity.select(F.col("product_id").alias("a"), F.col("n").alias("n_a")), "a"))
     test = sets.filter(F.col("d") >= day).select("order_id", "product_id")
     sizes = test.groupBy("order_id").agg(F.count("*").alias("size"), F.max("product_id").alias("hidden"))
     held = (test.join(sizes.filter("size >= 2"), "order_id")
-            .filter(F.col("product_id") != F.col("hidden")).select("order_id", F.col("product_id").alias("a")))
-    scored = (held.join(co_both, "a")
-              .groupBy("order_id", "b").agg(F.sum(F.col("orders") / F.col("n_a")).alias("score"))
-              .join(held.withColumnRenamed("a", "b"), ["order_id", "b"], "left_anti"))
-    ranked = (scored.groupBy("order_id")
-              .agg(F.sort_array(F.collect_list(F.struct(-F.col("score"), F.col("b")))).alias("c")))
-    orders = held.groupBy("order_id").agg(F.collect_set("a").alias("held"))
-    pool_col = F.array(*[F.lit(p).cast("bigint") for p in pool]) if pool else F.array().cast("array<bigint>")
-    merged = (orders.join(ranked, "order_id", "left")
-              .select("order_id", "held",
-                      F.concat(F.coalesce(F.transform("c", lambda s: s["b"]), F.array().cast("array<bigint>")),
-                               pool_col).alias("cand")))
-    picks = merged.select("order_id", F.slice(F.array_distinct(F.array_except("cand", "held")), 1, k).alias("p"))
-    return (picks.select("order_id", F.posexplode("p").alias("pos", "product_id"))
-            .select("order_id", (F.col("pos") + 1).cast("int").alias("rank"), F.col("product_id").cast("bigint")))
+            .filter(F.col("product_id") != F.col("hidden")).select("order_id", "product_id", "size"))
+    scored = (held.withColumnRenamed("product_id", "a").join(co_both, "a").groupBy("order_id", F.col("b").alias("product_id"))
+              .agg(F.struct(F.lit(0).alias("tier"), (-F.sum(F.col("orders") / F.col("n_a"))).alias("place")).alias("rating")))
+    ranked = with_sequence(popularity, [F.desc("n"), "product_id"], "place").select("product_id", "place")
+    popular = (held.select("order_id", "size").distinct()
+               .select("order_id", F.explode(F.expr(f"sequence(1L, size + {k - 1})")).alias("place")).join(ranked, "place")
+               .select("order_id", "product_id", F.struct(F.lit(1).alias("tier"), F.col("place").cast("double").alias("place")).alias("rating")))
+    best = (scored.unionByName(popular).groupBy("order_id", "product_id").agg(F.min("rating").alias("rating"))
+            .join(held.select("order_id", "product_id"), ["order_id", "product_id"], "left_anti"))
+    order = Window.partitionBy("order_id").orderBy("rating", "product_id")
+    return (best.withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= k)
+            .select("order_id", "rank", F.col("product_id").cast("bigint").alias("product_id")))

@@ -166,7 +166,9 @@ def late_revenue_restatement(raw_with_copies: DataFrame, day_first: bool = False
 
 
 def store_name_variants(raw: DataFrame) -> DataFrame:
-    key = F.lower(F.regexp_replace("store", r"^\s+|\s+$", ""))
+    # Letters that lower case keeps apart though they are one without case: long s, final sigma, sharp s.
+    folded = F.translate(F.lower(F.regexp_replace("store", r"(?U)^\s+|\s+$", "")), "ſς", "sσ")
+    key = F.replace(folded, F.lit("ß"), F.lit("ss"))
     return (raw.filter(F.col("store").isNotNull())
             .groupBy(key.alias("store_key"))
             .agg(F.array_sort(F.collect_set("store")).alias("variants"), F.count("*").alias("rows"))

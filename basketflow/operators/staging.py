@@ -18,8 +18,8 @@ MAX_STORE = 70
 MAX_PRODUCT_NAME = 100
 MONEY_TYPE = "decimal(7,2)"
 MONEY_LIMIT = "99999.99"
-# A plain decimal number: optional sign, digits with an optional fraction, blanks around allowed.
-MONEY_SHAPE = r"^\s*[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
+# A plain decimal number with at most two decimals; further zeros and blanks around it are allowed.
+MONEY_SHAPE = r"^\s*[-+]?([0-9]+(\.([0-9]{1,2}0*)?)?|\.[0-9]{1,2}0*)\s*$"
 
 STAGING_COLUMNS = ("source_file", "line_no", "s_order_id", "s_datetime", "s_store",
                    "s_total_price", "s_product_name", "s_price")
@@ -31,7 +31,7 @@ def money(text: Column | str) -> Column:
     t = F.col(text) if isinstance(text, str) else text
     wide = F.trim(t).try_cast("decimal(38,10)")
     ok = (t.rlike(MONEY_SHAPE) & wide.isNotNull()
-          & (wide == F.round(wide, 2)) & (F.abs(wide) <= F.lit(MONEY_LIMIT).cast("decimal(7,2)")))
+          & (F.abs(wide) <= F.lit(MONEY_LIMIT).cast("decimal(7,2)")))
     return F.when(ok, wide.cast(MONEY_TYPE))
 
 

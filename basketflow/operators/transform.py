@@ -18,8 +18,6 @@ from basketflow.functions.times import format_clean_time, parse_sale_time
 
 PAYMENT_COLUMNS = ("cash_or_card", "card_number")
 REQUIRED = ("timestamp", "store", "customer_name", "basket_items", "total_price")
-CLEAN_OUTPUT = ("source_file", "line_no", "item_pos", "order_id", "timestamp", "store",
-                "total_price", "product_name", "price")
 
 
 def all_present(cols) -> Column:

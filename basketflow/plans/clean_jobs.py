@@ -15,7 +15,7 @@ CLEAN_TEXT_COLUMNS = ("order_id", "timestamp", "store", "total_price", "product_
 # A card number in a field: 13 or more consecutive digits, or scientific notation whose exponent
 # is 12 or more (a 13-digit number written as 1.23456E+12 and up).
 LONG_DIGITS = r"[0-9]{13,}"
-SCIENTIFIC = r"[0-9](\.[0-9]+)?[eE]\+?([1-9][0-9]{2,}|[2-9][0-9]|1[2-9])"
+SCIENTIFIC = r"[0-9](\.[0-9]+)?[eE]\+?0*([1-9][0-9]{2,}|[2-9][0-9]|1[2-9])"
 
 
 def csv_load_typed(spark: SparkSession, tables_dir: str) -> DataFrame:

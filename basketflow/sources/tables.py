@@ -9,17 +9,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 RAW_FIELDS = ("timestamp", "store", "customer_name", "basket_items", "total_price",
               "cash_or_card", "card_number")
 
-# Positional layout of a headerless raw till CSV line.
-RAW_CSV_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in RAW_FIELDS])
-
 # Layout of a clean item file, in the column order the load binds by position.
 CLEAN_FIELDS = ("order_id", "timestamp", "store", "total_price", "product_name", "price")
-CLEAN_CSV_SCHEMA = T.StructType([T.StructField(n, T.StringType(), True) for n in CLEAN_FIELDS])
 
 
 def table_path(tables_dir: str, name: str) -> str:

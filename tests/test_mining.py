@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators import mining as M
 from basketflow.operators import reports as R
+from basketflow.operators.components import connected_components
 from basketflow.plans import report_jobs
 from basketflow.sources.tables import read_table
 from conftest import data_dir
@@ -78,6 +79,21 @@ def test_recommendations_beat_popularity(spark):
 def test_variant_groups_join_cut_short_names(spark):
     # Invented names: case and blanks differ, and one is cut short.
     names = spark.createDataFrame([("Large Mocha", 10), ("large  mocha", 2), ("Caf", 1), ("Cafe Latte", 5),
-                                   ("Tea", 3)], "product_name string, lines long")
+                                   ("Tea", 3), ("Teacake", 1), ("Latte", 9), ("Latte - Vanilla", 20), ("Cafe", 3),
+                                   ("7", 1), ("", 2)], "product_name string, lines long")
     got = {r.product_name: r.canonical_name for r in M.name_variant_groups(names).collect()}
-    assert got["large  mocha"] == "Large Mocha" and got["Caf"] == "Cafe Latte" and got["Tea"] == "Tea"
+    assert got["large  mocha"] == "Large Mocha" and got["Caf"] == "Cafe Latte" and len(got) == 11
+    assert all(got[x] == x for x in ("Tea", "Teacake", "Latte", "Latte - Vanilla", "Cafe", "7", ""))
+
+
+def test_a_long_chain_is_one_component(spark):
+    links = spark.createDataFrame([(f"p{i:03}", f"p{i + 1:03}") for i in range(300)] + [("x", "y")], "a string, b string")
+    got = {r.node: r.component for r in connected_components(links).collect()}
+    assert len(got) == 303 and {v for k, v in got.items() if k[0] == "p"} == {"p000"} and got["y"] == "x"
+
+
+def test_an_order_of_the_most_popular_products_gets_five_more(spark):
+    # Invented orders: 70 products, none bought together before, and an order that holds the first 61.
+    rows = [(f"o{i}-{k}", i, "2024-01-01") for i in range(70) for k in range(100 - i)] + [("new", i, "2024-03-05") for i in range(61)]
+    got = M.recommend_next_items(spark.createDataFrame(rows, "order_id string, product_id long, datetime string"), "2024-03-01")
+    assert [(r["rank"], r.product_id) for r in got.orderBy("rank").collect()] == [(i + 1, 60 + i) for i in range(5)]
