@@ -8,7 +8,6 @@ pieces are those of the text.  Each distinct piece is encoded once.
 from __future__ import annotations
 
 import os
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,41 +16,49 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from basketflow.llm.words import by_bytes, mix
+from basketflow.llm.words import by_bytes, mix, per_text, text_bytes
 from basketflow.session import materialize, work_area
 
-UNSAFE_BLANK = re.compile(r"\s ")
-SAFE_BLANK = re.compile(r"(?<=\S) ")
+def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The texts cut before their safe blanks, and where each text's pieces begin, with the number of pieces.
 
-
-def split_pieces(text: str) -> list[str]:
-    """The text cut at its safe blanks; each piece but the first has lost the blank before it."""
-    return SAFE_BLANK.split(text) if UNSAFE_BLANK.search(text) else text.split(" ") if text[:1] != " " else SAFE_BLANK.split(text)
+    Characters beyond ASCII that share their first byte with a kind of white space count as such, so a
+    blank behind one is not used.
+    """
+    data, bounds = text_bytes(texts)
+    blank = np.flatnonzero(data[1:] == 0x20) + 1
+    doubtful = (data[blank - 1] >= 0x80) & ((data[blank - 2] == 0xC2) | ((data[blank - 3] >= 0xE1) & (data[blank - 3] <= 0xE3)))
+    starts = np.unique(np.concatenate([bounds, blank[(data[blank - 1] > 0x20) & ~doubtful]]))
+    pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    return pieces, np.searchsorted(starts, bounds)
 
 
 class PieceEncoder:
-    """Encodes texts piece by piece and remembers up to ``most_held`` pieces."""
+    """Encodes each distinct piece once and remembers pieces of up to ``most_held`` characters in all.
 
-    def __init__(self, tokenizer_json: str, keep, most_held: int = 1_000_000):
+    ``keep`` turns the token ids of a piece into what is wanted of them, a value of the Arrow type ``kind``.
+    """
+
+    def __init__(self, tokenizer_json: str, keep, kind: pa.DataType, most_held: int = 4_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.keep, self.most_held, self.held = keep, most_held, {}
-
-    def encode(self, texts: list[str]) -> list[list]:
-        """For each text, what ``keep`` makes of the ids of each of its pieces."""
-        cut = [split_pieces(t) for t in texts]
-        firsts = self.tokenizer.encode_batch_fast([p[0] for p in cut], add_special_tokens=False)
-        new = list(set().union(*(p[1:] for p in cut)).difference(self.held))
-        if len(self.held) + len(new) > self.most_held:
-            self.held = {}
-            new = list(set().union(*(p[1:] for p in cut)))
-        found = self.tokenizer.encode_batch_fast([" " + p for p in new], add_special_tokens=False)
+        self.keep, self.kind, self.most_held, self.held, self.size = keep, kind, most_held, {}, 0
+
+    def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """What is wanted of each piece, and where each text's pieces begin."""
+        pieces, first = cut_pieces(texts)
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        if self.size > self.most_held:
+            self.held, self.size = {}, 0
+        new = [p for p in distinct if p not in self.held]
+        found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
         self.held.update(zip(new, (self.keep(e.ids) for e in found)))
-        get = self.held.__getitem__
-        return [[self.keep(first.ids), *map(get, pieces[1:])] for first, pieces in zip(firsts, cut)]
+        self.size += sum(map(len, new))
+        return pa.array([self.held[p] for p in distinct], self.kind).take(coded.indices), first
 
 
 def read_tokenizer(path: str | None = None) -> str:
@@ -62,11 +69,11 @@ def read_tokenizer(path: str | None = None) -> str:
 
 def _count(tokenizer):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer.value, len)
+        encoder = PieceEncoder(tokenizer.value, len, pa.int64())
         for batch in by_bytes(batches, "text"):
-            n = [sum(x) for x in encoder.encode([t or "" for t in batch.column("text").to_pylist()])]
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(n, pa.int64())],
-                                             ["doc_id", "n_bytes", "n_tokens"])
+            lengths, first = encoder.encode(batch.column("text"))
+            n = per_text(np.add, lengths.to_numpy(), first, 0)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(n)], ["doc_id", "n_bytes", "n_tokens"])
     return run
 
 
@@ -106,33 +113,32 @@ def permute(index: np.ndarray, size: int, key: int, rounds: int = 4) -> np.ndarr
 
 def _sequences(tokenizer, length: int, end_token: int):
     """The documents of one task, each with an end token, as a stream cut into equal sequences."""
-    end, width = np.uint16(end_token).tobytes(), 2 * length
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer.value, lambda ids: np.array(ids, np.uint16).tobytes())
-        task, number, rest, inside = TaskContext.get().partitionId(), 0, b"", []
+        encoder = PieceEncoder(tokenizer.value, lambda ids: np.array(ids, np.uint16).tobytes(), pa.large_binary())
+        number, stream, ends, ids = 0, np.zeros(0, np.uint16), np.zeros(0, np.int64), pa.array([], pa.int64())
         for batch in by_bytes(batches, "text"):
-            encoded = encoder.encode(batch.column("text").to_pylist())
-            out, ids = [], []
-            for doc_id, pieces in zip(batch.column("doc_id").to_pylist(), encoded):
-                rest += b"".join(pieces) + end
-                inside.append(doc_id)
-                at = 0
-                while len(rest) - at >= width:
-                    out.append(rest[at:at + width])
-                    ids.append(inside)
-                    at += width
-                    inside = [doc_id] if len(rest) > at else []
-                rest = rest[at:]
-            yield rows(task, number, ids, out)
-            number += len(out)
-        if rest:
-            yield rows(task, number, [inside], [rest + end * ((width - len(rest)) // 2)])
-
-    def rows(task, number, ids, out):
+            encoded, first = encoder.encode(batch.column("text"))
+            offsets = np.frombuffer(encoded.buffers()[1], np.int64, len(encoded) + 1)
+            upto = offsets[first[1:]] // 2
+            tokens = np.insert(np.frombuffer(encoded.buffers()[2], np.uint16, offsets[-1] // 2), upto, end_token)
+            ends = np.concatenate([ends, upto + np.arange(1, len(upto) + 1) + len(stream)])
+            stream, ids = np.concatenate([stream, tokens]), pa.concat_arrays([ids, batch.column("doc_id")])
+            whole = len(stream) // length
+            yield rows(number, stream[:whole * length], ends, ids)
+            number, stream, ends = number + whole, stream[whole * length:], ends - whole * length
+            ids, ends = ids.filter(pa.array(ends > 0)), ends[ends > 0]
+        if len(stream):
+            yield rows(number, np.pad(stream, (0, length - len(stream)), constant_values=end_token), ends, ids)
+
+    def rows(number: int, stream: np.ndarray, ends: np.ndarray, ids: pa.Array) -> pa.RecordBatch:
+        begin = np.arange(0, len(stream), length)
+        low, high = np.searchsorted(ends, begin, "right"), np.searchsorted(ends[:-1], begin + length, "left") + 1
+        inside = np.concatenate([[0], np.cumsum(high - low)])
+        held = ids.take(pa.array(np.arange(inside[-1]) + np.repeat(low - inside[:-1], high - low)))
+        tokens = pa.Array.from_buffers(pa.binary(2 * length), len(begin), [None, pa.py_buffer(np.ascontiguousarray(stream))])
         return pa.RecordBatch.from_arrays(
-            [pa.array([task] * len(out), pa.int32()), pa.array(range(number, number + len(out)), pa.int64()),
-             pa.array(ids, pa.list_(pa.int64())), pa.array(out, pa.binary())], ["task", "number", "doc_ids", "tokens"])
+            [pa.array(np.full(len(begin), TaskContext.get().partitionId(), np.int32)), pa.array(number + np.arange(len(begin))),
+             pa.ListArray.from_arrays(pa.array(inside, pa.int32()), held), tokens.cast(pa.binary())], ["task", "number", "doc_ids", "tokens"])
     return run
 
 

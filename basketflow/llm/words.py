@@ -56,6 +56,15 @@ class RangeHash:
         return mix((self.total[end] - self.total[start]) * self.inverse[start] + (end - start).astype(np.uint64))
 
 
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, and where each text begins, with the end of the last one.  Null texts are empty."""
+    texts = pc.fill_null(texts.cast(pa.large_string()), "")
+    bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8) if len(texts) else np.zeros(1, np.int64)
+    held = texts.buffers()[2]
+    data = np.frombuffer(held, np.uint8)[bounds[0]:bounds[-1]] if held is not None and held.size else np.zeros(0, np.uint8)
+    return data, bounds - bounds[0]
+
+
 class Words:
     """The words of a column of texts.
 
@@ -64,11 +73,7 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array, separators: np.ndarray = WHITE_SPACE):
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        bounds = np.frombuffer(texts.buffers()[1], np.int64, len(texts) + 1, texts.offset * 8) if len(texts) else np.zeros(1, np.int64)
-        held = texts.buffers()[2]
-        self.data = np.frombuffer(held, np.uint8)[bounds[0]:bounds[-1]] if held is not None and held.size else np.zeros(0, np.uint8)
-        self.bounds = bounds - bounds[0]
+        self.data, self.bounds = text_bytes(texts)
         gap = separators[self.data]
         before, after = np.ones(len(gap), bool), np.ones(len(gap), bool)
         before[1:], after[:-1] = gap[:-1], gap[1:]
