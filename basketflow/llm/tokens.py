@@ -1,12 +1,13 @@
 """Token counts and training shards with a byte-level BPE tokenizer.
 
-Texts are split before blanks that follow a character other than white space.  Byte-level BPE
+For counts, texts are split before blanks that follow a character other than white space.  Byte-level BPE
 never has a token across such a place, and special tokens hold no blank, so the tokens of the
 pieces are those of the text.  Each distinct piece is encoded once.
 """
 
 from __future__ import annotations
 
+import base64
 import os
 from collections.abc import Iterator
 
@@ -28,27 +29,26 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, bounds = text_bytes(texts)
     blank = np.flatnonzero(data[1:] == 0x20) + 1
     doubtful = (data[blank - 1] >= 0x80) & ((data[blank - 2] == 0xC2) | ((data[blank - 3] >= 0xE1) & (data[blank - 3] <= 0xE3)))
-    starts = np.unique(np.concatenate([bounds, blank[(data[blank - 1] > 0x20) & ~doubtful]]))
+    begins = np.zeros(len(data) + 1, bool)
+    begins[bounds] = begins[blank[(data[blank - 1] > 0x20) & ~doubtful]] = True
+    starts = np.flatnonzero(begins)
     pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
     return pieces, np.searchsorted(starts, bounds)
 
 
-class PieceEncoder:
-    """Encodes each distinct piece once and remembers pieces of up to ``most_held`` characters in all.
+class TokenCounter:
+    """Encodes each distinct piece once and remembers the lengths of pieces of about ``most_held`` characters in all."""
 
-    ``keep`` turns the token ids of a piece into what is wanted of them, a value of the Arrow type ``kind``.
-    """
-
-    def __init__(self, tokenizer_json: str, keep, kind: pa.DataType, most_held: int = 4_000_000):
+    def __init__(self, tokenizer_json: str, most_held: int = 4_000_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
         self.tokenizer.no_padding()
         self.tokenizer.no_truncation()
-        self.keep, self.kind, self.most_held, self.held, self.size = keep, kind, most_held, {}, 0
+        self.most_held, self.held, self.size = most_held, {}, 0
 
-    def encode(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        """What is wanted of each piece, and where each text's pieces begin."""
+    def count(self, texts: pa.Array) -> np.ndarray:
+        """The number of tokens of each text."""
         pieces, first = cut_pieces(texts)
         coded = pieces.dictionary_encode()
         distinct = coded.dictionary.to_pylist()
@@ -56,24 +56,24 @@ class PieceEncoder:
             self.held, self.size = {}, 0
         new = [p for p in distinct if p not in self.held]
         found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.held.update(zip(new, (self.keep(e.ids) for e in found)))
+        self.held.update(zip(new, map(len, found)))
         self.size += sum(map(len, new))
-        return pa.array([self.held[p] for p in distinct], self.kind).take(coded.indices), first
+        lengths = np.array([self.held[p] for p in distinct], np.int64)[coded.indices.to_numpy()]
+        return per_text(np.add, lengths, first, 0)
 
 
-def read_tokenizer(path: str | None = None) -> str:
-    """The tokenizer file as text; by default byte_bpe_50k.json in the folder TOKENIZER_DIR names."""
-    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
+def read_tokenizer(path: str | None, default: str) -> str:
+    """The tokenizer file as text; by default the file ``default`` in the folder TOKENIZER_DIR names."""
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], default), encoding="utf-8") as f:
         return f.read()
 
 
 def _count(tokenizer):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer.value, len, pa.int64())
+        counter = TokenCounter(tokenizer.value)
         for batch in by_bytes(batches, "text"):
-            lengths, first = encoder.encode(batch.column("text"))
-            n = per_text(np.add, lengths.to_numpy(), first, 0)
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(n)], ["doc_id", "n_bytes", "n_tokens"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("n_bytes"), pa.array(counter.count(batch.column("text")))],
+                                             ["doc_id", "n_bytes", "n_tokens"])
     return run
 
 
@@ -84,7 +84,7 @@ def count_tokens(documents: DataFrame, limit: int = 1024, tokenizer_path: str |
     off or padded; special strings in a text are special tokens.  A null text counts as empty:
     0 bytes, 0 tokens.  Repeated rows come back repeated.
     """
-    tokenizer = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    tokenizer = documents.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path, "byte_bpe_50k.json"))
     rows = documents.select("doc_id", "text", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
     id_type = rows.schema["doc_id"].dataType.simpleString()
     return rows.mapInArrow(_count(tokenizer), f"doc_id {id_type}, n_bytes long, n_tokens long").withColumn(
@@ -111,18 +111,29 @@ def permute(index: np.ndarray, size: int, key: int, rounds: int = 4) -> np.ndarr
     return out.astype(np.int64)
 
 
+# How byte-level BPE splits a text before it merges bytes: contractions, words, numbers, signs, white space.
+SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def rank_encoding(ranks: str):
+    """The encoding of a rank file: a line for each token, with its bytes in base64 and its id, all below 2 ** 16."""
+    import tiktoken
+    held = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
+    if max(held.values()) >= 1 << 16:
+        raise ValueError("token ids need more than two bytes")
+    return tiktoken.Encoding("ranks", pat_str=SPLITS, mergeable_ranks=held, special_tokens={})
+
+
 def _sequences(tokenizer, length: int, end_token: int):
     """The documents of one task, each with an end token, as a stream cut into equal sequences."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer.value, lambda ids: np.array(ids, np.uint16).tobytes(), pa.large_binary())
+        encoding, end = rank_encoding(tokenizer.value), np.array([end_token], np.uint16)
         number, stream, ends, ids = 0, np.zeros(0, np.uint16), np.zeros(0, np.int64), pa.array([], pa.int64())
         for batch in by_bytes(batches, "text"):
-            encoded, first = encoder.encode(batch.column("text"))
-            offsets = np.frombuffer(encoded.buffers()[1], np.int64, len(encoded) + 1)
-            upto = offsets[first[1:]] // 2
-            tokens = np.insert(np.frombuffer(encoded.buffers()[2], np.uint16, offsets[-1] // 2), upto, end_token)
-            ends = np.concatenate([ends, upto + np.arange(1, len(upto) + 1) + len(stream)])
-            stream, ids = np.concatenate([stream, tokens]), pa.concat_arrays([ids, batch.column("doc_id")])
+            encoded = [encoding.encode_to_numpy(t, disallowed_special=()).astype(np.uint16) for t in batch.column("text").to_pylist()]
+            ends = np.concatenate([ends, len(stream) + np.cumsum([len(x) + 1 for x in encoded])])
+            stream = np.concatenate([stream, *(x for tokens in encoded for x in (tokens, end))])
+            ids = pa.concat_arrays([ids, batch.column("doc_id")])
             whole = len(stream) // length
             yield rows(number, stream[:whole * length], ends, ids)
             number, stream, ends = number + whole, stream[whole * length:], ends - whole * length
@@ -150,13 +161,14 @@ def write_training_order(documents: DataFrame, folder: str, length: int = 1024,
     its slot, and ``shard=k`` holds slots k * shard_sequences on, in order, as one file of records of
     equal size: the ids and a line feed.  So slot s begins at byte (s mod shard_sequences) *
     (2 * length + 1), and a reader resumes anywhere.  Texts follow each other with an end token
-    between; only the last sequence of an input split is padded, with end tokens.
+    between; only the last sequence of an input split is padded, with end tokens.  Special strings in a text
+    are ordinary text, so no text can hold an end token.
 
     Returns slot, shard, byte_offset and doc_ids of each sequence.  Null and empty texts have no tokens
     and are in no sequence; without any other text nothing is written.  Repeated rows are written repeatedly.
     """
     spark = documents.sparkSession
-    tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path))
+    tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path, "byte_bpe_50k.tiktoken"))
     texts = documents.where("length(text) > 0").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     with_tokens = materialize(texts.mapInArrow(_sequences(tokenizer, length, end_token),
                                                "task int, number long, doc_ids array<long>, tokens binary"), "sequences")
