@@ -111,18 +111,14 @@ def with_order_id(df: DataFrame, timestamp: str, store: str, customer: str,
     return staged.drop(f"{tmp}_h", *chunk_names, *limb_names)
 
 
-# Separator for the collision-free key: the unit-separator control character, which a till text
-# field cannot hold (CSV exports carry printable text only).
-FULL_KEY_SEPARATOR = "\u001f"
-
-
 def order_id_full(timestamp, store, customer, salt: str = "") -> Column:
-    """Whole SHA-256 hex digest of the delimited natural key, optionally salted.
+    """Whole SHA-256 hex digest of the natural key, optionally salted.
 
-    Two sales get equal ids exactly when all three texts are equal; the separator keeps
-    ("ab", "c") and ("a", "bc") apart.
+    Two sales get equal ids exactly when all three texts are equal: each text is preceded by its
+    length, which keeps ("ab", "c") and ("a", "bc") apart whatever characters they hold.
     """
     parts = [_c(x) for x in (timestamp, store, customer)]
     if salt:
         parts = [F.lit(salt)] + parts
-    return F.sha2(F.concat_ws(FULL_KEY_SEPARATOR, *parts), 256)
+    sized = [F.coalesce(F.concat(F.length(p), F.lit(":"), p), F.lit("-")) for p in parts]
+    return F.sha2(F.concat(*sized), 256)

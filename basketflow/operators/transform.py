@@ -99,7 +99,11 @@ def transform_sales(raw: DataFrame, day_first: bool = False) -> tuple[DataFrame,
 
     Returns ``(clean_rows, rejected)`` where ``rejected`` lists skipped files with their reason.
     """
-    judged = judge_sales(clean_sales(raw), day_first=day_first)
+    return accepted_rows(judge_sales(clean_sales(raw), day_first=day_first))
+
+
+def accepted_rows(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(clean_rows, rejected)`` of judged sales; both read ``judged``, so store it first where it is costly."""
     rejected = rejected_files(judged)
     accepted = judged.join(rejected.select("source_file"), "source_file", "left_anti")
     return to_clean_rows(explode_items(accepted)), rejected

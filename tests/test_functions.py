@@ -65,6 +65,9 @@ def test_full_order_id_separates_fields(spark):
     df = spark.createDataFrame([("ab", "c", "d"), ("a", "bc", "d"), ("ab", "c", "d")], "a string, b string, c string")
     ids = [r[0] for r in df.select(order_id_full("a", "b", "c")).collect()]
     assert ids[0] == ids[2] and ids[0] != ids[1] and all(len(i) == 64 for i in ids)
+    # Control characters made up for the test: no character in a text can pass for a separator.
+    odd = spark.createDataFrame([("a\x1fb", "c", "d"), ("a", "b\x1fc", "d"), ("a1:b", "c", "d"), ("a", "b1:c", "d")], df.schema)
+    assert odd.select(order_id_full("a", "b", "c")).distinct().count() == 4
 
 
 def test_presence_rule(spark):
