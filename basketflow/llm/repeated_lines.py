@@ -113,10 +113,12 @@ def drop_repeated_runs(documents: DataFrame, least_words: int = 50, id_column: s
     windows = materialize(texts.mapInArrow(
         _windows(least_words), f"id {id_type}, key long, print long, window long, start int, end int"), "windows")
 
-    repeated = windows.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print")
+    # Stored, the small sides of both joins need no partitioning of the large ones, so a passage that
+    # a third of all documents share is split over many tasks.
+    repeated = materialize(windows.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print"), "repeated")
     met = materialize(windows.join(repeated, "print").drop("print"), "met")
-    first = (met.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("id", "key", "start", "end")).alias("first"))
-             .where("n > 1").drop("n"))
+    first = materialize(met.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("id", "key", "start", "end")).alias("first"))
+                        .where("n > 1").drop("n"), "first")
     later = met.join(first, "window").where(
         "not (id <=> first.id and key = first.key) or start >= first.end").select("id", "key", "start", "end").distinct()
     runs = later.groupBy("id", "key").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
