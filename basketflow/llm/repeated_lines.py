@@ -1,7 +1,8 @@
-"""Passages that repeat across documents, found by winnowing over line hashes and cut out.
+"""Passages that repeat across documents, found by winnowing over word grams and cut out.
 
-A line ends at a line feed, after a full stop, question or exclamation mark, and before a word
-that begins with a capital, so a passage pasted into a paragraph has lines of its own.
+A passage can begin and end at any word.  The smallest gram hash inside each window of words is its
+fingerprint.  Where a fingerprint occurs more than once, its gram is extended word by word, both
+ways, and what reaches the least length and occurred earlier is cut.
 """
 
 from __future__ import annotations
@@ -16,61 +17,67 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from basketflow.llm.words import WORD_BASE, RangeHash, Words, by_bytes
 from basketflow.session import materialize
 
-STOPS = np.zeros(256, bool)
-STOPS[[ord(c) for c in ".!?"]] = True
 
+def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
+    """Smallest of each ``width`` neighbouring values, by the place of the first one."""
+    held = 1
+    while held < width:
+        step = min(held, width - held)
+        values = np.minimum(values[:-step], values[step:])
+        held += step
+    return values
 
-def line_starts(words: Words) -> np.ndarray:
-    """Indices of the words that begin a line, ascending."""
-    data, start, end = np.append(words.data, np.uint8(0)), words.start, words.end
-    begins = (data[start] >= 0x41) & (data[start] <= 0x5A)
-    begins |= (data[start] == 0xC3) & (data[start + 1] >= 0x80) & (data[start + 1] <= 0x9E)
-    feeds = np.concatenate([[0], np.cumsum(words.data == 0x0A)])
-    begins[1:] |= STOPS[data[end[:-1] - 1]] | (feeds[start[1:]] > feeds[end[:-1]])
-    begins[words.first[:-1][np.diff(words.first) > 0]] = True
-    return np.flatnonzero(begins)
 
+def _stretches(least_words: int):
+    """Fingerprints, each with the stretch of text that its gram reaches when extended both ways.
 
-def range_minimum(values: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
-    """Smallest of values[low..high], both ends included, for each pair."""
-    level = np.int64(np.log2(high - low + 1)) if len(low) else np.zeros(0, np.int64)
-    out = np.zeros(len(low), values.dtype)
-    for k in range(int(level.max(initial=-1)) + 1):
-        at = level == k
-        out[at] = np.minimum(values[low[at]], values[high[at] - (1 << k) + 1])
-        values = np.minimum(values, np.append(values[1 << k:], values[-(1 << k):])) if len(values) > 1 << k else values
-    return out
+    All windows of ``least_words`` words with the same gram as their smallest one follow each other;
+    a stretch is the words from the first window's start up to the last one's end.  So each window
+    is in one stretch, and equal windows have equal fingerprints.  A gram has half the words.
+    """
+    gram = -(-least_words // 2)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "text"):
+            words = Words(batch.column("text"))
+            ranges = RangeHash(words.hashes(), WORD_BASE)
+            at = np.arange(max(len(words.start) - gram + 1, 0))
+            grams = ranges.of(at, at + gram)
+            smallest = sliding_minimum(grams, least_words - gram + 1) if len(words.start) >= least_words else grams[:0]
+            text = np.repeat(np.arange(len(batch)), np.diff(words.first))[:len(smallest)]
+            whole = np.arange(len(smallest)) + least_words <= words.first[text + 1]
+            begins = whole.copy()
+            begins[1:] &= (smallest[1:] != smallest[:-1]) | (grams[:len(smallest)][:-1] == smallest[:-1]) | ~whole[:-1] | (text[1:] != text[:-1])
+            start = np.flatnonzero(begins)
+            # A stretch ends before the next one or with its text's last window.
+            last = np.minimum(np.append(start[1:], len(smallest)), words.first[text[start] + 1] - least_words + 1) - 1
+            end, text = last + least_words, text[start]
+            begin = words.first[text]
+            yield pa.RecordBatch.from_arrays([
+                batch.column("id").take(pa.array(text)), batch.column("key").take(pa.array(text)),
+                pa.array(smallest[start].view(np.int64)), pa.array(ranges.of(start, end).view(np.int64)),
+                pa.array(start - begin, pa.int32()), pa.array(end - begin, pa.int32()),
+            ], ["id", "key", "print", "stretch", "start", "end"])
+    return run
 
 
 def _windows(least_words: int):
-    """The shortest windows of whole lines that hold ``least_words``, from and up to each line, with fingerprints.
-
-    A gram is the same with half the words.  The smallest gram hash inside a window is its
-    fingerprint, so two texts that share a run of ``least_words`` share a fingerprint in it.
-    """
+    """Every window of ``least_words`` words inside the given stretches of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
             words = Words(batch.column("text"))
-            lines = line_starts(words)
-            ends = np.concatenate([lines, [len(words.start), len(words.start) + 1]])
-            text = np.searchsorted(words.first, lines, "right") - 1
-            upto = lambda n: ends[np.minimum(np.searchsorted(ends[:-1], lines + n), len(lines) + 1)]
-            gram_end, end = upto(-(-least_words // 2)), upto(least_words)
             ranges = RangeHash(words.hashes(), WORD_BASE)
-            whole = np.flatnonzero((end - lines >= least_words) & (end <= words.first[text + 1]))
-            # The shortest window up to each line's end, where it is another one, so that runs are covered up to their last line.
-            line_end = ends[1:len(lines) + 1]
-            from_line = np.searchsorted(lines, line_end - least_words, "right") - 1
-            more = (from_line >= 0) & (text[from_line] == text) & (end[from_line] != line_end)
-            end, whole = np.concatenate([end[whole], line_end[more]]), np.concatenate([whole, from_line[more]])
-            last = np.searchsorted(gram_end, end, "right") - 1
-            prints = range_minimum(ranges.of(lines, np.minimum(gram_end, len(words.start))), whole, last)
-            begin = words.first[text[whole]]
+            starts, ends = batch.column("starts"), batch.column("ends")
+            text = np.repeat(np.arange(len(batch)), np.diff(starts.offsets.to_numpy()))
+            first = starts.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
+            n = ends.flatten().to_numpy(zero_copy_only=False) - first - least_words + 1
+            start = np.arange(n.sum()) + np.repeat(first - np.cumsum(n) + n, n)
+            text = np.repeat(text, n)
+            at = start + words.first[text]
             yield pa.RecordBatch.from_arrays([
-                batch.column("id").take(pa.array(text[whole])), batch.column("key").take(pa.array(text[whole])),
-                pa.array(prints.view(np.int64)), pa.array(ranges.of(lines[whole], end).view(np.int64)),
-                pa.array(lines[whole] - begin, pa.int32()), pa.array(end - begin, pa.int32()),
-            ], ["id", "key", "print", "window", "start", "end"])
+                batch.column("id").take(pa.array(text)), batch.column("key").take(pa.array(text)),
+                pa.array(ranges.of(at, at + least_words).view(np.int64)), pa.array(start, pa.int32()),
+            ], ["id", "key", "window", "start"])
     return run
 
 
@@ -100,37 +107,51 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def drop_repeated_runs(documents: DataFrame, least_words: int = 50, id_column: str = "doc_id",
                        text_column: str = "text") -> DataFrame:
-    """The documents, less every run of whole lines that occurred earlier and has ``least_words`` words.
+    """The documents, less every run of words that occurred earlier and has ``least_words`` words or more.
 
-    Earlier means in a document with a smaller id (null first), or further up in the same text.
-    The first occurrence stays.  All columns come back; only the text changes, and it can become
-    empty.  Null, empty and short texts stay as they are.  Rows that repeat exactly, id and text,
-    count as one document and keep the same text.
+    Earlier means in a document with a smaller id (null first), or further up in the same text
+    without overlap.  The first occurrence stays.  All columns come back; only the text changes, and
+    it can become empty.  Null, empty and short texts stay as they are.  Rows that repeat exactly, id
+    and text, count as one document and keep the same text.
     """
     key = F.xxhash64(F.col(text_column))
     texts = documents.select(F.col(id_column).alias("id"), key.alias("key"), F.col(text_column).alias("text"))
     id_type = texts.schema["id"].dataType.simpleString()
-    windows = materialize(texts.mapInArrow(
-        _windows(least_words), f"id {id_type}, key long, print long, window long, start int, end int"), "windows")
+    stretches = materialize(texts.mapInArrow(
+        _stretches(least_words), f"id {id_type}, key long, print long, stretch long, start int, end int"), "stretches")
 
-    # Stored, the small sides of both joins need no partitioning of the large ones, so a passage that
+    # Stored, the small sides of the joins need no partitioning of the large ones, so a passage that
     # a third of all documents share is split over many tasks.
-    repeated = materialize(windows.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print"), "repeated")
-    met = materialize(windows.join(repeated, "print").drop("print"), "met")
-    first = materialize(met.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("id", "key", "start", "end")).alias("first"))
-                        .where("n > 1").drop("n"), "first")
-    later = met.join(first, "window").where(
-        "not (id <=> first.id and key = first.key) or start >= first.end").select("id", "key", "start", "end").distinct()
-    runs = later.groupBy("id", "key").agg(F.collect_list(F.struct("start", "end")).alias("runs"))
-
-    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != text_column),
-                                     F.col(id_column).alias("_id")).alias("row"), F.col(text_column).alias("text"), key.alias("key"))
-    joined = rows.join(runs, F.col("row._id").eqNullSafe(F.col("id")) & (rows["key"] == runs["key"]), "left").select(
-        "row", "text", F.col("runs.start").alias("starts"), F.col("runs.end").alias("ends"))
+    repeated = materialize(stretches.groupBy("print").agg(F.count("*").alias("n")).where("n > 1").select("print"), "repeated")
+    met = materialize(stretches.join(repeated, "print"), "met")
+    first = materialize(met.groupBy("print", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("id", "key", "start")).alias("first")), "first")
+    earlier = F.expr(f"not (id <=> first.id and key = first.key) or start >= first.start + {least_words}")
+    whole = met.join(first.where("n > 1").select("stretch", "first"), "stretch").where(earlier).select("id", "key", "start", "end")
+
+    # Where stretches around one gram differ, each window in the first of each kind is looked up by itself.
+    varied = first.groupBy("print").agg(F.count("*").alias("kinds")).where("kinds > 1").select("print")
+    parts = (met.join(first.join(varied, "print").select("stretch", "first"), "stretch").where(~earlier)
+             .groupBy("id", "key").agg(F.collect_set(F.struct("start", "end")).alias("runs")))
+    windows = materialize(_with_runs(texts, parts).mapInArrow(
+        _windows(least_words), f"id {id_type}, key long, window long, start int"), "windows")
+    first_window = materialize(windows.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("id", "key", "start")).alias("first"))
+                               .where("n > 1").drop("n"), "first-windows")
+    part = windows.join(first_window, "window").where(earlier).select("id", "key", "start", (F.col("start") + least_words).alias("end"))
+    runs = whole.union(part).groupBy("id", "key").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
+
+    rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != text_column)).alias("row"),
+                            F.col(id_column).alias("id"), key.alias("key"), F.col(text_column).alias("text"))
+    joined = _with_runs(rows, runs, "left").select("row", "text", "starts", "ends")
     cut = joined.mapInArrow(_cut, joined.select("row", "text").schema)
     return cut.select(*(F.col("text").alias(c) if c == text_column else F.col(f"row.`{c}`") for c in documents.columns))
 
 
+def _with_runs(texts: DataFrame, runs: DataFrame, how: str = "inner") -> DataFrame:
+    """``texts``, each with the starts and ends of its runs."""
+    of = runs.select(F.col("id").alias("of_id"), F.col("key").alias("of_key"), F.col("runs.start").alias("starts"), F.col("runs.end").alias("ends"))
+    return texts.join(of, F.col("id").eqNullSafe(F.col("of_id")) & (F.col("key") == F.col("of_key")), how).drop("of_id", "of_key")
+
+
 def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the text that is left of it, and its length in characters."""
     documents = spark.read.parquet(f"{tables_dir}/documents.parquet")
