@@ -14,7 +14,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from basketflow.llm.near_duplicates import shingle_sets
+from basketflow.llm.near_duplicates import near_duplicates
 from basketflow.llm.words import Words, by_bytes
 from basketflow.session import materialize
 
@@ -77,13 +77,11 @@ def _pack(capacity: int):
 
 
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words of each text and its cluster: the smallest hash among its word shingles."""
+    """The number of words of each text."""
     for batch in by_bytes(batches, "text"):
         n = np.diff(Words(batch.column("text")).first)
-        shingles, first = shingle_sets(batch.column("text"))
-        cluster = np.append(shingles, np.uint64(0))[first[:-1]].view(np.int64)
-        yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in ("doc_id", "source")), pa.array(n), pa.array(cluster, mask=n == 0)],
-                                         ["doc_id", "source", "n_words", "cluster"])
+        yield pa.RecordBatch.from_arrays([*(batch.column(k) for k in ("doc_id", "source", "key")), pa.array(n)],
+                                         ["doc_id", "source", "key", "n_words"])
 
 
 def pack_documents(documents: DataFrame, capacity: int = 2048, shard_words: int = 2_000_000) -> DataFrame:
@@ -92,22 +90,25 @@ def pack_documents(documents: DataFrame, capacity: int = 2048, shard_words: int
     ``documents`` has doc_id, source and text.  Returns a row for each piece of a document: doc_id,
     start_word, n_words, sequence_id and position (its first word's place in the sequence).  A
     document longer than a sequence is cut into full sequences and a rest.  Pieces of one source,
-    and pieces of documents alike (equal in their smallest shingle hash, as near copies mostly
-    are), go to different sequences, as far as there are enough sequences for that.
+    and pieces of one group of near-duplicates, go to different sequences, as far as there are
+    enough sequences for that.
 
     Documents are dealt by hash into shards of about ``shard_words`` words, and each is packed on its
     own.  Null and empty texts come back once, with n_words 0 and no sequence.  Repeated
     rows are packed as often as they are there.  A null source conflicts with nothing.
     """
     fields = {f.name: f.dataType.simpleString() for f in documents.schema}
-    measured = materialize(documents.select("doc_id", "source", "text").mapInArrow(
-        _measure, f"doc_id {fields['doc_id']}, source {fields['source']}, n_words long, cluster long"), "measured")
+    # Each row has a key of its own, so that documents without an id, or with the same one, have their own links.
+    keyed = documents.select("doc_id", "source", F.xxhash64("doc_id", "text").alias("key"), "text")
+    measured = materialize(keyed.mapInArrow(
+        _measure, f"doc_id {fields['doc_id']}, source {fields['source']}, key long, n_words long"), "measured")
+    clusters = near_duplicates(keyed, id_column="key").select("key", F.col("component_id").alias("cluster"))
     shards = (measured.agg(F.sum("n_words")).first()[0] or 0) // shard_words + 1
-    pieces = (measured.where("n_words > 0")
-              .select("doc_id", "source", "cluster", F.col("n_words").alias("size"),
+    pieces = (measured.where("n_words > 0").join(clusters, "key")
+              .select("doc_id", "source", "key", "cluster", F.col("n_words").alias("size"),
                       F.explode(F.expr(f"sequence(0L, n_words - 1, {capacity}L)")).alias("start_word"))
               .withColumn("n_words", F.least(F.col("size") - F.col("start_word"), F.lit(capacity)))
-              .withColumn("shard", F.pmod(F.xxhash64("doc_id", "cluster", "start_word"), F.lit(shards))).drop("size"))
+              .withColumn("shard", F.pmod(F.xxhash64("key", "start_word"), F.lit(shards))).drop("size", "key"))
     packed = pieces.groupBy("shard").applyInPandas(
         _pack(capacity), f"doc_id {fields['doc_id']}, start_word long, n_words long, sequence_id long, position long")
     empty = measured.where("n_words = 0").selectExpr("doc_id", "0L", "0L", "cast(null as long)", "cast(null as long)")

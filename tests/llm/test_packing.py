@@ -42,3 +42,18 @@ def test_copies_go_to_different_sequences(spark):
     rows = [(i, copy if i < 8 else prose(rng, 200), "en", None, 0) for i in range(80)]
     got = pack_documents(frame(spark, rows), capacity=256).collect()
     assert len({r.sequence_id for r in got if r.doc_id < 8}) == 8
+
+
+def test_near_copies_go_to_different_sequences(spark):
+    rng = random.Random(11)
+    rows = []
+    for group in range(12):
+        base = words(prose(rng, 60))
+        for copy in range(6):
+            text = base.copy()
+            text[copy * 10] = f"x{copy}" if copy else text[0]
+            rows.append((group * 6 + copy, " ".join(text), "en", None, 0))
+    held = defaultdict(set)
+    for r in pack_documents(frame(spark, rows), capacity=512).collect():
+        held[r.doc_id // 6].add(r.sequence_id)
+    assert [len(held[group]) for group in range(12)] == [6] * 12
