@@ -29,9 +29,15 @@ def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates, and those without an id."""
-    kept = near_duplicates(docs).where("kept and doc_id is not null").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns).union(docs.where("doc_id is null"))
+    """One document of each group of near-duplicates, the one with the smallest id, and those without an id.
+
+    Rows with the same id and different texts are different documents.
+    """
+    keyed = docs.where("doc_id is not null").withColumn("_key", F.xxhash64("doc_id", "text"))
+    groups = near_duplicates(keyed, id_column="_key").select("_key", "component_id")
+    kept = (keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id")
+            .agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key"))
+    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns).union(docs.where("doc_id is null"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
