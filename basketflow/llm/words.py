@@ -7,12 +7,13 @@ any text costs the same few array operations.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, functions as F
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -112,3 +113,23 @@ def per_text(reduce: np.ufunc, values: np.ndarray, first: np.ndarray, empty: flo
     if len(filled):
         out[filled] = reduce.reduceat(values, first[:-1][filled], axis=0)
     return out
+
+
+def add_to_rows(rows: DataFrame, text: Column | str, added: dict[str, str], compute: Callable[[pa.RecordBatch], list[pa.Array]],
+                drop: tuple[str, ...] = (), **inputs: Column) -> DataFrame:
+    """The rows with the columns ``added`` (names and types), which ``compute`` makes from batches of about a megabyte.
+
+    A batch has the column ``text`` and those of ``inputs``.  All other columns stay, whatever their names are, but for
+    those in ``drop`` and those with the name of a new one.
+    """
+    names = [c for c in rows.columns if c not in added and c not in drop]
+    others = [F.col("`" + c.replace("`", "``") + "`").alias(f"_{i}") for i, c in enumerate(names)]
+    text = F.col(text) if isinstance(text, str) else text
+    held = rows.select(*others, text.alias("text"), *(column.alias(k) for k, column in inputs.items()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in by_bytes(batches, "text"):
+            columns = [*(batch.column(f"_{i}") for i in range(len(names))), *compute(batch)]
+            yield pa.RecordBatch.from_arrays(columns, [f"_{i}" for i in range(len(columns))])
+    types = [*(held.schema[f"_{i}"].dataType.simpleString() for i in range(len(names))), *added.values()]
+    return held.mapInArrow(run, ", ".join(f"_{i} {t}" for i, t in enumerate(types))).toDF(*names, *added)
