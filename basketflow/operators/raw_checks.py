@@ -42,7 +42,7 @@ def quarantine(raw: DataFrame, day_first: bool = False) -> DataFrame:
 
 
 def file_audit(raw: DataFrame, day_first: bool = False) -> DataFrame:
-    """One row per landed file: lines, kept sales, item rows, status and rows output."""
+    """One row per landed file: lines, kept sales, item rows, status, rows output and unreadable kept sales."""
     present = all_present(REQUIRED)
     judged = judge_sales(raw.withColumn("_kept", present)
                          .withColumn("basket_items", title_case("basket_items")), day_first=day_first)
@@ -52,6 +52,7 @@ def file_audit(raw: DataFrame, day_first: bool = False) -> DataFrame:
         F.count("*").alias("lines"),
         F.count(F.when(kept, 1)).alias("kept_sales"),
         F.coalesce(F.sum(F.when(kept, F.col("n_pieces"))), F.lit(0)).cast("bigint").alias("item_rows"),
+        F.count(F.when(kept & (F.col("bad_item") | F.col("bad_time")), 1)).alias("unreadable_sales"),
         F.max(kept & F.col("bad_item")).alias("_bad_item"),
         F.max(kept & F.col("bad_time")).alias("_bad_time"))
     status = (F.when(F.col("_bad_item"), F.lit("bad_item"))
@@ -59,7 +60,7 @@ def file_audit(raw: DataFrame, day_first: bool = False) -> DataFrame:
     return per.select("source_file", "landed_at", "lines", "kept_sales", "item_rows",
                       status.alias("status"),
                       F.when(status == "ok", F.col("item_rows")).otherwise(F.lit(0)).cast("bigint")
-                      .alias("output_rows"))
+                      .alias("output_rows"), "unreadable_sales")
 
 
 def payment_mix(raw: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.times import parse_clean_time
+from basketflow.sources.tables import CLEAN_FIELDS
 
 MAX_ORDER_ID = 17
 MAX_STORE = 70
@@ -40,18 +41,24 @@ def _too_long_or_missing(c: Column, limit: int, empty_ok: bool = False) -> Colum
     return bad if empty_ok else bad | (c == "")
 
 
-def schema_errors(lines: DataFrame) -> DataFrame:
-    """Add ``errors``: the sorted names of the clean columns a line breaks (empty when none)."""
+def broken_columns(order_id: Column, timestamp: Column, store: Column, total_price: Column, product_name: Column,
+                   price: Column) -> Column:
+    """The sorted names of the clean columns whose text breaks a staging rule (empty when none)."""
     checks = [
-        ("order_id", _too_long_or_missing(F.col("order_id"), MAX_ORDER_ID)),
-        ("price", money("price").isNull()),
-        ("product_name", _too_long_or_missing(F.col("product_name"), MAX_PRODUCT_NAME, empty_ok=True)),
-        ("store", _too_long_or_missing(F.col("store"), MAX_STORE)),
-        ("timestamp", parse_clean_time("timestamp").isNull()),
-        ("total_price", money("total_price").isNull()),
+        ("order_id", _too_long_or_missing(order_id, MAX_ORDER_ID)),
+        ("price", money(price).isNull()),
+        ("product_name", _too_long_or_missing(product_name, MAX_PRODUCT_NAME, empty_ok=True)),
+        ("store", _too_long_or_missing(store, MAX_STORE)),
+        ("timestamp", parse_clean_time(timestamp).isNull()),
+        ("total_price", money(total_price).isNull()),
     ]
     flagged = F.array(*[F.when(cond, F.lit(name)) for name, cond in checks])
-    return lines.withColumn("errors", F.filter(flagged, lambda x: x.isNotNull()))
+    return F.filter(flagged, lambda x: x.isNotNull())
+
+
+def schema_errors(lines: DataFrame) -> DataFrame:
+    """Add ``errors``: the sorted names of the clean columns a line breaks (empty when none)."""
+    return lines.withColumn("errors", broken_columns(**{c: F.col(c) for c in CLEAN_FIELDS}))
 
 
 def stage_lines(lines: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def quarantine_bad_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ingest_file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One audit row per landed raw file, written as a table."""
-    audit = C.file_audit(till_sales(spark, tables_dir))
+    audit = C.file_audit(till_sales(spark, tables_dir)).drop("unreadable_sales")
     out = os.path.join(work_area(spark, "audit"), "ingest_file_audit")
     audit.write.mode("append").parquet(out)
     return spark.read.parquet(out)

@@ -62,7 +62,9 @@ RAW = "raw AS (SELECT DISTINCT ON (source_file, line_no) * FROM till_sales)"
 KEPT = f"kept AS (SELECT * FROM raw WHERE {KEPT_WHERE})"
 
 
-def transform_sql(day_first: bool = False) -> str:
+def transform_sql(day_first: bool = False, reject: str = "file") -> str:
+    """The clean rows; an unreadable sale rejects its whole ``file`` or only the ``sale`` itself."""
+    key = {"file": "source_file", "sale": "(source_file, line_no)"}[reject]
     return f"""WITH {RAW}, {KEPT},
 judged AS (
   SELECT *, {order_id('"timestamp"', 'store', 'customer_name')} AS order_id,
@@ -74,11 +76,11 @@ items AS (
          unnest(pieces) AS piece, CAST(generate_subscripts(pieces, 1) AS INTEGER) AS item_pos FROM judged),
 parsed AS (SELECT *, {item_name('piece')} AS product_name, {item_price('piece')} AS price FROM items),
 bad AS (
-  SELECT DISTINCT source_file FROM parsed
+  SELECT DISTINCT {key} AS key FROM parsed
   WHERE product_name IS NULL OR price IS NULL OR sale_time IS NULL)
 SELECT source_file, line_no, item_pos, order_id, strftime(sale_time, '%d-%m-%Y %H:%M:%S') AS "timestamp",
        store, TRY_CAST(total_price AS DECIMAL(10,2)) AS total_price, product_name, price
-FROM parsed WHERE source_file NOT IN (SELECT source_file FROM bad)"""
+FROM parsed WHERE {key} NOT IN (SELECT key FROM bad)"""
 
 
 TRANSFORM_SALES_BATCH_SQL = transform_sql()

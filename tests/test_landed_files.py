@@ -1,8 +1,14 @@
 """Landed raw CSV files: exact line numbers across splits, and clean rows with whole-file rejection."""
 
+import os
+
 from basketflow.plans.transform_jobs import landed_files_to_clean_files
 from basketflow.sources.rawtext import read_lines
-from basketflow.streaming.jobs import clean_rows_written, raw_to_clean
+from basketflow.streaming.jobs import (clean_rows_written, hourly_current, hourly_store_revenue, quarantine_figures,
+                                       quarantine_monitor, raw_to_clean)
+
+# A sale and its customer, made up for the tests.
+GOOD = '02/03/2021 09:00,Leeds,Ada Test,"Large Latte - 2.45, Tea - 1.30",3.75,CARD,1234'
 
 
 def test_line_numbers_across_splits(spark, tmp_path):
@@ -39,3 +45,60 @@ def test_landed_files_become_clean_rows(spark, tmp_path):
     assert sorted(map(tuple, clean_rows_written(spark, str(tmp_path / "stream")).select(rows[0].__fields__).collect())) == sorted(map(tuple, rows))
     again = spark.read.parquet(str(tmp_path / "stream" / "skipped_files")).select("source_file", "reason").collect()
     assert sorted(map(tuple, again)) == sorted(map(tuple, skipped))
+
+
+def land(folder, files, stamp=1_600_000_000):
+    for i, (name, lines) in enumerate(files.items()):
+        path = folder / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text("\n".join(lines))
+        os.utime(path, (stamp + i, stamp + i))
+
+
+def test_stream_result_depends_on_neither_batches_nor_splits_nor_restarts(spark, tmp_path):
+    bad = GOOD.replace("02/03", "31/02")
+    files = {f"shop/{i}.csv": [GOOD.replace("Ada", f"Ada {i} {k}") for k in range(1 + 40 * (i % 3))] for i in range(6)}
+    files["shop/2.csv"][70] = bad
+    files["shop/4.csv"][30:30] = ["", " "]
+    files["shop/5.csv"][-1] += ",too,many"
+    files["notes.txt"] = [GOOD]
+    land(tmp_path / "landing", files)
+    rows = landed_files_to_clean_files(spark, str(tmp_path / "landing"), str(tmp_path / "batch"))
+    want = sorted(map(tuple, rows.collect()))
+    assert {r[0] for r in want} == {"shop/0.csv", "shop/1.csv", "shop/3.csv", "shop/4.csv"}
+    assert max(r[1] for r in want if r[0] == "shop/4.csv") == 43
+
+    held = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        for name, most in (("all", None), ("single", 1), ("pairs", 2)):
+            out, seen = str(tmp_path / name), str(tmp_path / f"{name}-seen")
+            raw_to_clean(spark, str(tmp_path / "landing"), out, seen, max_files=most)
+            assert sorted(map(tuple, clean_rows_written(spark, out).select(rows.columns).collect())) == want
+            skipped = spark.read.parquet(f"{out}/skipped_files").select("source_file", "reason").collect()
+            assert sorted(map(tuple, skipped)) == [("shop/2.csv", "bad_timestamp"), ("shop/5.csv", "too_many_fields")]
+        # More files and a restart from the same checkpoint: only the new ones are read.
+        land(tmp_path / "landing", {"shop/9.csv": [GOOD]}, stamp=1_700_000_000)
+        raw_to_clean(spark, str(tmp_path / "landing"), out, seen, max_files=2)
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", held)
+    assert clean_rows_written(spark, out).count() == len(want) + 2
+
+
+def test_running_reports_over_landing_files(spark, tmp_path):
+    landing = tmp_path / "landing"
+    land(landing, {"a.csv": [GOOD, GOOD.replace("09:00", "09:30"), ",,,,,,"], "b.csv": [GOOD, GOOD.replace("Tea - ", "Tea ")],
+                   "c.csv": [GOOD + ",x", GOOD.replace("02/03", "31/02")]})
+    for most in (None, 1):
+        out = str(tmp_path / f"days-{most}")
+        quarantine_monitor(spark, str(landing), out, out + "-seen", max_files=most)
+        (day,) = quarantine_figures(spark, out).collect()
+        assert (str(day.landing_date), day.files, day.skipped_files, day.quarantined_sales, day.incomplete_sales) == ("2020-09-13", 3, 1, 1, 1)
+
+    out = str(tmp_path / "hours")
+    hourly_store_revenue(spark, str(landing), out, out + "-seen", max_files=1)
+    assert [(r.store, r.hour_start.hour, r.orders, str(r.revenue)) for r in hourly_current(spark, out).collect()] == [("Leeds", 9, 2, "7.50")]
+    # A resent file adds nothing; a late sale changes its hour.
+    land(landing, {"a (resend).csv": [GOOD, GOOD.replace("09:00", "09:30")], "late.csv": [GOOD.replace("09:00", "09:59")]}, stamp=1_700_000_000)
+    hourly_store_revenue(spark, str(landing), out, out + "-seen")
+    assert [(r.orders, str(r.revenue)) for r in hourly_current(spark, out).collect()] == [(3, "11.25")]
