@@ -6,20 +6,18 @@ column expressions plus grouped aggregates, so each is one or two shuffles on sm
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.items import anchored_name, anchored_price
 from basketflow.functions.keys import order_id_full, with_order_id
 from basketflow.functions.text import MISSING_TOKENS, split_basket, title_case
 from basketflow.functions.times import format_clean_time, parse_sale_time, utc_date
-from basketflow.operators.staging import money
+from basketflow.operators.archive import content_hash
+from basketflow.operators.staging import plain_number
+from basketflow.sources.tables import RAW_FIELDS
 from basketflow.operators.transform import REQUIRED, all_present, drop_incomplete_rows, judge_sales
 
-RAW_COLUMNS = ("timestamp", "store", "customer_name", "basket_items", "total_price",
-               "cash_or_card", "card_number")
-
-
 def kept_sales(raw: DataFrame) -> DataFrame:
     """Sales whose required fields are all present (payment fields are never judged)."""
     return drop_incomplete_rows(raw)
@@ -72,7 +70,33 @@ def payment_mix(raw: DataFrame) -> DataFrame:
             .select("store", "payment", "sales", (F.col("sales") / F.col("_all")).alias("share")))
 
 
-def missing_value_tokens(raw: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
+def basket_value_by_payment(raw: DataFrame) -> DataFrame:
+    """Number and mean total of kept cash and card sales per raw store text; totals that are no number don't count."""
+    sales = kept_sales(raw).select("store", F.upper(F.trim("cash_or_card")).alias("payment"), plain_number("total_price").alias("total"))
+    return (sales.filter(F.col("payment").isin("CASH", "CARD") & F.col("total").isNotNull()).groupBy("store", "payment")
+            .agg(F.count("*").alias("sales"), F.avg("total").cast("double").alias("avg_basket_value")))
+
+
+def product_price_history(raw: DataFrame) -> DataFrame:
+    """Periods in which a product had one price, from the baskets of kept sales with a readable, day-first time.
+
+    The price of a day is the one on most basket pieces, the lower of equals.  A period ends where the next one begins,
+    and the last is open.  The windows run over a product's days, never over its sales.
+    """
+    pieces = anchored_pieces(raw, "timestamp").filter("price > 0")
+    sold = (pieces.withColumn("day", parse_sale_time("timestamp", day_first=True).cast("date")).filter("day is not null")
+            .groupBy("product_name", "day", "price").agg(F.count("*").alias("n")))
+    days = (sold.groupBy("product_name", "day").agg(F.min(F.struct(-F.col("n"), "price")).alias("most"))
+            .select("product_name", "day", "most.price"))
+    by_day = Window.partitionBy("product_name").orderBy("day")
+    changed = (F.lag("price").over(by_day).isNull() | (F.lag("price").over(by_day) != F.col("price"))).cast("int")
+    periods = (days.withColumn("changed", changed).withColumn("period", F.sum("changed").over(by_day))
+               .groupBy("product_name", "period", "price").agg(F.min("day").alias("valid_from"), F.count("*").alias("sale_days")))
+    following = F.lead("valid_from").over(Window.partitionBy("product_name").orderBy("valid_from"))
+    return periods.select("product_name", "valid_from", F.date_sub(following, 1).alias("valid_to"), "price", "sale_days")
+
+
+def missing_value_tokens(raw: DataFrame, columns=RAW_FIELDS) -> DataFrame:
     """Per raw column and missing-value token, how many values equal it exactly."""
     tokens = ("",) + tuple(MISSING_TOKENS)
     cells = raw.select(F.explode(F.array(*[
@@ -115,11 +139,11 @@ def approx_distinct_orders(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
                                     .alias("approx_orders"))
 
 
-def anchored_pieces(raw: DataFrame) -> DataFrame:
-    """One row per basket piece of kept sales, parsed with the anchored grammar."""
+def anchored_pieces(raw: DataFrame, *others: str) -> DataFrame:
+    """One row per basket piece of kept sales, parsed with the anchored grammar, with the columns ``others`` of its sale."""
     pieces = F.posexplode(split_basket(title_case("basket_items")))
-    return (kept_sales(raw).select("source_file", "line_no", "total_price", pieces.alias("pos", "piece"))
-            .select("source_file", "line_no", "total_price", (F.col("pos") + 1).alias("item_pos"),
+    return (kept_sales(raw).select("source_file", "line_no", *others, pieces.alias("pos", "piece"))
+            .select("source_file", "line_no", *others, (F.col("pos") + 1).alias("item_pos"),
                     anchored_name("piece").alias("product_name"),
                     anchored_price("piece").alias("price")))
 
@@ -167,20 +191,15 @@ def late_revenue_restatement(raw_with_copies: DataFrame, day_first: bool = False
 
 
 def store_name_variants(raw: DataFrame) -> DataFrame:
-    # Letters that lower case keeps apart though they are one without case: long s, final sigma, sharp s.
-    folded = F.translate(F.lower(F.regexp_replace("store", r"(?U)^\s+|\s+$", "")), "ſς", "sσ")
-    key = F.replace(folded, F.lit("ß"), F.lit("ss"))
+    # Upper case first, which spells out ligatures and sharp s; lower case alone keeps the final sigma apart.  Blanks
+    # are cut between the two, because Spark drops an upper case right inside a lower case.
+    key = F.translate(F.lower(F.regexp_replace(F.upper("store"), r"(?U)^\s+|\s+$", "")), "ς", "σ")
     return (raw.filter(F.col("store").isNotNull())
             .groupBy(key.alias("store_key"))
             .agg(F.array_sort(F.collect_set("store")).alias("variants"), F.count("*").alias("rows"))
             .filter(F.size("variants") > 1))
 
 
-def _content_hash(cols: list[str], seed: int) -> Column:
-    return F.xxhash64(F.lit(seed), *[F.coalesce(F.col(c), F.lit("\u0000null")) for c in cols],
-                      *[F.col(c).isNull() for c in cols])
-
-
 def replayed_files(raw: DataFrame) -> DataFrame:
     """Files whose set of lines repeats an earlier landed file under another name.
 
@@ -191,7 +210,7 @@ def replayed_files(raw: DataFrame) -> DataFrame:
     """
     cols = ["line_no", "timestamp", "store", "customer_name", "basket_items", "total_price",
             "cash_or_card", "card_number"]
-    lines = raw.withColumn("_h1", _content_hash(cols, 17)).withColumn("_h2", _content_hash(cols, 91))
+    lines = raw.withColumn("_h1", content_hash(cols, 17)).withColumn("_h2", content_hash(cols, 91))
     files = (lines.groupBy("source_file")
              .agg(F.count("*").alias("lines"), F.min("landed_at").alias("landed_at"),
                   F.sum(F.col("_h1").cast("decimal(38,0)")).alias("_f1"),

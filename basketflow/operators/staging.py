@@ -36,6 +36,12 @@ def money(text: Column | str) -> Column:
     return F.when(ok, wide.cast(MONEY_TYPE))
 
 
+def plain_number(text: Column | str) -> Column:
+    """A text that is a decimal number, blanks around it allowed; otherwise null."""
+    t = F.trim(text)
+    return F.when(t.rlike(r"^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), t.try_cast("decimal(28,8)"))
+
+
 def _too_long_or_missing(c: Column, limit: int, empty_ok: bool = False) -> Column:
     bad = c.isNull() | (F.length(c) > limit)
     return bad if empty_ok else bad | (c == "")

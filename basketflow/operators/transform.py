@@ -47,17 +47,20 @@ def clean_sales(df: DataFrame) -> DataFrame:
 def judge_sales(kept: DataFrame, day_first: bool = False) -> DataFrame:
     """Attach per-sale derived values and faults to kept, title-cased sales.
 
-    Adds ``order_id``, ``sale_time``, ``pieces`` (array of structs pos/piece/name/price),
-    ``n_pieces``, ``bad_item`` and ``bad_time``.  Hash and time parse run once per sale, before
+    Adds ``order_id`` and the columns of ``judge_baskets``.  Hash and time parse run once per sale, before
     any explode.
     """
+    return judge_baskets(with_order_id(kept, "timestamp", "store", "customer_name"), day_first)
+
+
+def judge_baskets(kept: DataFrame, day_first: bool = False) -> DataFrame:
+    """Add ``sale_time``, ``pieces`` (array of structs pos/piece/name/price), ``n_pieces``, ``bad_item`` and ``bad_time``."""
     pieces = F.transform(
         split_basket("basket_items"),
         lambda p, i: F.struct((i + 1).alias("item_pos"), p.alias("item"),
                               item_name(p).alias("product_name"), item_price(p).alias("price")),
     )
-    return (with_order_id(kept, "timestamp", "store", "customer_name")
-            .withColumn("sale_time", parse_sale_time("timestamp", day_first=day_first))
+    return (kept.withColumn("sale_time", parse_sale_time("timestamp", day_first=day_first))
             .withColumn("pieces", pieces)
             .withColumn("n_pieces", F.size("pieces"))
             .withColumn("bad_item", F.exists("pieces", lambda s: s["product_name"].isNull()

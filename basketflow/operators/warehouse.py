@@ -142,8 +142,9 @@ def plan_load(staged: DataFrame, store, one_price_per_name: bool = False,
     products_delta = materialize(new_products(staged, store.read(PRODUCTS), one_price_per_name), "new-products")
     all_products = store.read(PRODUCTS).unionByName(
         products_delta.select("product_id", "product_name", "product_price"))
-    orders_delta = materialize(new_orders(staged, store.read(ORDERS), one_header_per_order), "new-orders")
-    facts_delta = materialize(new_transactions(staged, all_products, store.read(TRANSACTIONS)), "new-facts")
+    stored = store.matching(staged.select(F.col("s_order_id").alias("order_id")))
+    orders_delta = materialize(new_orders(staged, stored[ORDERS], one_header_per_order), "new-orders")
+    facts_delta = materialize(new_transactions(staged, all_products, stored[TRANSACTIONS]), "new-facts")
     return LoadDelta(products_delta, orders_delta, facts_delta)
 
 

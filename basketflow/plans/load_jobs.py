@@ -11,7 +11,7 @@ from basketflow.operators.staging import accepted_staging, file_verdicts, schema
 from basketflow.operators.warehouse import FILE, apply_load
 from basketflow.session import materialize, work_area
 from basketflow.sources.tables import clean_items, table_path
-from basketflow.sources.warehouse import ORDERS, PRODUCTS, TRANSACTIONS, ParquetWarehouse
+from basketflow.sources.warehouse import ORDERS, PRODUCTS, TRANSACTIONS, BucketedWarehouse, ParquetWarehouse
 
 SEED_TABLES = {PRODUCTS: "wh_products", ORDERS: "wh_orders", TRANSACTIONS: "wh_transactions"}
 
@@ -24,6 +24,14 @@ def stored_warehouse(spark: SparkSession, tables_dir: str, job: str, seeded: boo
     return store
 
 
+def bucketed_warehouse(spark: SparkSession, tables_dir: str, job: str) -> BucketedWarehouse:
+    """The stored tables laid out by order id, for many small loads."""
+    store = BucketedWarehouse(spark, os.path.join(work_area(spark, job), "warehouse"))
+    store.create_if_absent()
+    store.fill(stored_warehouse(spark, tables_dir, f"{job}-stored"))
+    return store
+
+
 def load_clean_lines(spark: SparkSession, lines: DataFrame, store, **variant) -> ParquetWarehouse:
     """Load distinct clean lines (all files of the batch) into ``store``."""
     apply_load(accepted_staging(lines), store, **variant)

@@ -51,6 +51,16 @@ def payment_mix_by_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.payment_mix(till_sales(spark, tables_dir))
 
 
+def basket_value_by_payment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number and average value of cash and card sales per raw store text."""
+    return C.basket_value_by_payment(till_sales(spark, tables_dir))
+
+
+def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The periods in which each product had one price, rebuilt from the raw sales."""
+    return C.product_price_history(till_sales(spark, tables_dir))
+
+
 def missing_value_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each raw column holds each missing-value token."""
     return C.missing_value_tokens(till_sales(spark, tables_dir))
@@ -78,7 +88,7 @@ def approx_distinct_orders_per_store(spark: SparkSession, tables_dir: str) -> Da
 
 def extract_items_anchored(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Basket pieces parsed with the anchored grammar, keeping digits, accents and signs."""
-    return C.anchored_pieces(till_sales(spark, tables_dir)).drop("total_price")
+    return C.anchored_pieces(till_sales(spark, tables_dir))
 
 
 def basket_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -127,6 +127,16 @@ p AS (SELECT store, CASE WHEN upper(trim(cash_or_card)) IN ('CASH', 'CARD') THEN
 SELECT store, payment, count(*) AS sales,
        count(*) / sum(count(*)) OVER (PARTITION BY store) AS share FROM p GROUP BY store, payment"""
 
+_NUMERIC = r"regexp_matches(trim(total_price), '^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')"
+
+BASKET_VALUE_BY_PAYMENT_SQL = f"""WITH {RAW}, {KEPT}
+SELECT store, upper(trim(cash_or_card)) AS payment, count(*) AS sales, avg(CAST(trim(total_price) AS DECIMAL(28,8))) AS avg_basket_value
+FROM kept WHERE upper(trim(cash_or_card)) IN ('CASH', 'CARD') AND {_NUMERIC} GROUP BY 1, 2"""
+
+RAW_ARCHIVE_WITHOUT_PERSONAL_DATA_SQL = f"""WITH {RAW}
+SELECT source_file, line_no, landed_at, CASE WHEN {KEPT_WHERE} THEN {order_id('"timestamp"', 'store', 'customer_name')} END AS order_id,
+       "timestamp", store, basket_items, total_price, cash_or_card FROM raw"""
+
 MISSING_VALUE_TOKENS_SQL = f"""WITH {RAW},
 cells AS (
   UNPIVOT (SELECT "timestamp", store, customer_name, basket_items, total_price, cash_or_card, card_number FROM raw)
@@ -166,7 +176,17 @@ items AS (SELECT source_file, line_no, unnest(ps) AS piece, CAST(generate_subscr
 SELECT source_file, line_no, item_pos, {anchored_name('piece')} AS product_name,
        {anchored_price('piece')} AS price FROM items"""
 
-_NUMERIC = r"regexp_matches(trim(total_price), '^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')"
+PRODUCT_PRICE_HISTORY_SQL = f"""WITH {RAW}, {KEPT},
+pieces AS (SELECT CAST({sale_time('"timestamp"', day_first=True)} AS DATE) AS day,
+                  unnest(string_split({title_case('basket_items')}, ',')) AS piece FROM kept),
+sold AS (SELECT {anchored_name('piece')} AS product_name, day, {anchored_price('piece')} AS price, count(*) AS n
+         FROM pieces WHERE day IS NOT NULL AND {anchored_price('piece')} > 0 GROUP BY 1, 2, 3),
+days AS (SELECT DISTINCT ON (product_name, day) product_name, day, price FROM sold ORDER BY product_name, day, n DESC, price),
+marked AS (SELECT *, lag(price) OVER w IS DISTINCT FROM price AS changed FROM days WINDOW w AS (PARTITION BY product_name ORDER BY day)),
+numbered AS (SELECT *, sum(CAST(changed AS INTEGER)) OVER (PARTITION BY product_name ORDER BY day) AS period FROM marked),
+periods AS (SELECT product_name, min(day) AS valid_from, price, count(*) AS sale_days FROM numbered GROUP BY product_name, period, price)
+SELECT product_name, valid_from, CAST(lead(valid_from) OVER (PARTITION BY product_name ORDER BY valid_from) - 1 AS DATE) AS valid_to,
+       price, sale_days FROM periods"""
 
 BASKET_TOTAL_MISMATCH_SQL = f"""WITH {RAW}, {KEPT},
 s AS (

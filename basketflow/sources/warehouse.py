@@ -1,6 +1,6 @@
 """Where the three warehouse tables live: Parquet folders or an external SQL database.
 
-Both stores offer the same small surface: ``create_if_absent()``, ``read(table)`` and
+All stores offer the same small surface: ``create_if_absent()``, ``read(table)``, ``matching(order_ids)`` and
 ``append(table, rows)``.  Tables are insert-only; nothing is ever updated or deleted.
 
 A Parquet store may be seeded with tables an earlier loader left (``seed``): reads return the seed
@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PRODUCTS = "products"
@@ -56,7 +57,15 @@ def conform(df: DataFrame, table: str) -> DataFrame:
     return df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in SCHEMAS[table].fields])
 
 
-class ParquetWarehouse:
+class Warehouse:
+    """What a load asks of a store besides reading and appending."""
+
+    def matching(self, order_ids: DataFrame) -> dict[str, DataFrame]:
+        """Stored orders and transactions, all those with one of ``order_ids`` among them."""
+        return {t: self.read(t) for t in (ORDERS, TRANSACTIONS)}
+
+
+class ParquetWarehouse(Warehouse):
     """Warehouse tables as Parquet folders under ``root``; optionally seeded with stored tables."""
 
     def __init__(self, spark: SparkSession, root: str, seed: dict[str, str] | None = None):
@@ -83,7 +92,52 @@ class ParquetWarehouse:
         conform(rows, table).write.mode("append").parquet(self.path(table))
 
 
-class JdbcWarehouse:
+class BucketedWarehouse(ParquetWarehouse):
+    """A Parquet warehouse whose orders and transactions lie in folders by a hash of their order id.
+
+    A small load then reads only the folders that its own order ids fall into, however much is stored.  ``fill`` copies
+    the tables of another store once.  Each append writes at most one file per folder and task; more ``buckets`` mean
+    less to read for a load and more files.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 64):
+        super().__init__(spark, root)
+        self.buckets = buckets
+
+    def fill(self, other: Warehouse) -> None:
+        for table in TABLES:
+            self.append(table, other.read(table))
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64("order_id"), F.lit(self.buckets)).cast("int")
+
+    def _stored(self, table: str) -> DataFrame:
+        return self.spark.read.schema(T.StructType([*SCHEMAS[table], T.StructField("bucket", T.IntegerType())])).parquet(self.path(table))
+
+    def create_if_absent(self) -> None:
+        for table in TABLES:
+            empty = self.spark.createDataFrame([], SCHEMAS[table])
+            if table == PRODUCTS:
+                empty.write.mode("ignore").parquet(self.path(table))
+            else:
+                empty.withColumn("bucket", self._bucket()).write.mode("ignore").partitionBy("bucket").parquet(self.path(table))
+
+    def read(self, table: str) -> DataFrame:
+        return super().read(table) if table == PRODUCTS else self._stored(table).drop("bucket")
+
+    def matching(self, order_ids: DataFrame) -> dict[str, DataFrame]:
+        """Orders and transactions in the folders of ``order_ids``; the list of folders is bounded by their number."""
+        folders = [r[0] for r in order_ids.select(self._bucket()).distinct().collect()]
+        return {t: self._stored(t).filter(F.col("bucket").isin(folders)).drop("bucket") for t in (ORDERS, TRANSACTIONS)}
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        if table == PRODUCTS:
+            return super().append(table, rows)
+        (conform(rows, table).withColumn("bucket", self._bucket()).hint("rebalance", "bucket")
+         .write.mode("append").partitionBy("bucket").parquet(self.path(table)))
+
+
+class JdbcWarehouse(Warehouse):
     """Warehouse tables in an external SQL database reached through JDBC.
 
     ``options`` are passed to the JDBC source as they are (driver, user, password ...).

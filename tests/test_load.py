@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators.staging import accepted_staging
 from basketflow.operators.warehouse import LoadInterrupted, apply_load
-from basketflow.plans.load_jobs import stored_warehouse
+from basketflow.plans.load_jobs import bucketed_warehouse, stored_warehouse
 from basketflow.operators.transform import transform_sales
 from basketflow.sources.tables import till_sales
 from basketflow.sources.warehouse import ORDERS, PRODUCTS, TRANSACTIONS
@@ -75,3 +75,23 @@ def test_new_lines_add_up_to_staged_lines(spark):
     assert got[0] is not None and got[0] > 0
     assert got[0] == expected[0] and float(got[1]) == float(expected[1])
     assert products.agg(F.min("product_id")).first()[0] == 1
+
+
+def test_small_loads_read_only_the_folders_of_their_orders(spark):
+    tables = data_dir("sf0.001")
+    staged = accepted_staging(transformed_lines(spark, tables)).persist()
+    plain, bucketed = stored_warehouse(spark, tables, "test-unbucketed"), bucketed_warehouse(spark, tables, "test-bucketed")
+    before = snapshot(plain)
+    assert snapshot(bucketed) == before
+    apply_load(staged, plain)
+    for (name,) in sorted(staged.select("source_file").distinct().collect()):
+        apply_load(staged.filter(F.col("source_file") == name), bucketed)
+    after = snapshot(plain)
+    assert all(len(after[t]) > len(before[t]) for t in after) and snapshot(bucketed) == after
+
+    ids = plain.read(ORDERS).select("order_id").limit(2)
+    wanted = {r[0] for r in ids.collect()}
+    for table, rows in bucketed.matching(spark.createDataFrame([(i,) for i in wanted], "order_id string")).items():
+        found = [r.order_id for r in rows.collect()]
+        assert sum(i in wanted for i in found) == sum(r[0] in wanted for r in after[table])
+        assert len(found) < len(after[table]) / 8

@@ -35,8 +35,10 @@ def test_money_has_two_decimals_at_most(spark):
 
 
 def test_store_names_that_differ_by_case_and_blanks(spark):
-    df = spark.createDataFrame([("Stra\u00dfe",), ("STRASSE\u00a0",), ("Caf\u00e9",), ("Cafe",)], "store string")
-    assert [(r.store_key, r.rows) for r in store_name_variants(df).collect()] == [("strasse", 2)]
+    df = spark.createDataFrame([("Stra\u00dfe",), ("STRASSE\u00a0",), ("Caf\u00e9",), ("Cafe",), ("\ufb01n",), ("FIN",),
+                                ("\u00b5",), ("\u03bc",), ("\u039f\u03a3",), ("\u03bf\u03c2",)], "store string")
+    assert sorted((r.store_key, r.rows) for r in store_name_variants(df).collect()) == [
+        ("fin", 2), ("strasse", 2), ("\u03bc", 2), ("\u03bf\u03c3", 2)]
 
 
 def test_exponents_with_leading_zeros_are_card_numbers(spark):
