@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
@@ -115,24 +116,68 @@ def permute(index: np.ndarray, size: int, key: int, rounds: int = 4) -> np.ndarr
 SPLITS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
+# Stands between texts that are encoded in one call.  Texts that hold it themselves are encoded one by one.
+BETWEEN, BETWEEN_ID = "\U0010fffe|\U0010fffe", 1 << 16
+
+
 def rank_encoding(ranks: str):
-    """The encoding of a rank file: a line for each token, with its bytes in base64 and its id, all below 2 ** 16."""
+    """The encoding of a rank file: a line for each token, with its bytes in base64 and its id, all below 2 ** 16.
+
+    BETWEEN is a special token of its own.
+    """
     import tiktoken
     held = {base64.b64decode(token): int(rank) for token, rank in map(str.split, ranks.splitlines())}
     if max(held.values()) >= 1 << 16:
         raise ValueError("token ids need more than two bytes")
-    return tiktoken.Encoding("ranks", pat_str=SPLITS, mergeable_ranks=held, special_tokens={})
+    return tiktoken.Encoding("ranks", pat_str=SPLITS, mergeable_ranks=held, special_tokens={BETWEEN: BETWEEN_ID})
 
 
-def _sequences(tokenizer, length: int, end_token: int):
-    """The documents of one task, each with an end token, as a stream cut into equal sequences."""
+class PieceTokens:
+    """The tokens of a column of texts.  Each distinct piece is encoded once, and all of them in one call.
+
+    counts: the number of tokens of each text.
+    """
+
+    def __init__(self, encoding, texts: pa.Array):
+        pieces, first = cut_pieces(texts)
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary
+        if pc.any(pc.match_substring(distinct, BETWEEN)).as_py():
+            found = [encoding.encode_to_numpy(piece, disallowed_special=()) for piece in distinct.to_pylist()]
+            self.lengths = np.array([len(x) for x in found])
+            self.tokens = np.concatenate(found)
+        else:
+            joined = encoding.encode_to_numpy(BETWEEN.join(distinct.to_pylist()), allowed_special={BETWEEN}, disallowed_special=())
+            cuts = np.flatnonzero(joined == BETWEEN_ID)
+            self.lengths = np.diff(np.concatenate([[-1], cuts, [len(joined)]]))[:len(distinct)] - 1
+            self.tokens = joined[joined != BETWEEN_ID]
+        self.pieces = coded.indices.to_numpy()
+        self.counts = per_text(np.add, self.lengths[self.pieces], first, 0)
+
+    def stream(self, end_token: int) -> np.ndarray:
+        """All texts behind each other, an end token behind each."""
+        lengths = self.lengths[self.pieces]
+        begins = (np.cumsum(self.lengths) - self.lengths)[self.pieces] - (np.cumsum(lengths) - lengths)
+        place = np.arange(lengths.sum())
+        out = np.full(len(place) + len(self.counts), end_token, np.uint16)
+        out[place + np.repeat(np.arange(len(self.counts)), self.counts)] = self.tokens[place + np.repeat(begins, lengths)]
+        return out
+
+
+def _sequences(tokenizer, length: int, end_token: int, content: str):
+    """The documents of one task, each with an end token, as a stream cut into equal sequences.
+
+    ``content`` is what comes back for each: its doc_ids or its tokens.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, end = rank_encoding(tokenizer.value), np.array([end_token], np.uint16)
+        encoding = rank_encoding(tokenizer.value)
         number, stream, ends, ids = 0, np.zeros(0, np.uint16), np.zeros(0, np.int64), pa.array([], pa.int64())
-        for batch in by_bytes(batches, "text"):
-            encoded = [encoding.encode_to_numpy(t, disallowed_special=()).astype(np.uint16) for t in batch.column("text").to_pylist()]
-            ends = np.concatenate([ends, len(stream) + np.cumsum([len(x) + 1 for x in encoded])])
-            stream = np.concatenate([stream, *(x for tokens in encoded for x in (tokens, end))])
+        for batch in by_bytes(batches, "text", 1 << 22):
+            encoded = PieceTokens(encoding, batch.column("text"))
+            ends = np.concatenate([ends, len(stream) + np.cumsum(encoded.counts + 1)])
+            # Where only the documents are asked for, the stream's length is all that counts.
+            new = encoded.stream(end_token) if content == "tokens" else np.zeros(len(batch) + encoded.counts.sum(), np.uint16)
+            stream = np.concatenate([stream, new])
             ids = pa.concat_arrays([ids, batch.column("doc_id")])
             whole = len(stream) // length
             yield rows(number, stream[:whole * length], ends, ids)
@@ -143,18 +188,25 @@ def _sequences(tokenizer, length: int, end_token: int):
 
     def rows(number: int, stream: np.ndarray, ends: np.ndarray, ids: pa.Array) -> pa.RecordBatch:
         begin = np.arange(0, len(stream), length)
+        held = tokens(stream) if content == "tokens" else documents(begin, ends, ids)
+        return pa.RecordBatch.from_arrays([pa.array(np.full(len(begin), TaskContext.get().partitionId(), np.int32)),
+                                           pa.array(number + np.arange(len(begin))), held], ["task", "number", content])
+
+    def tokens(stream: np.ndarray) -> pa.Array:
+        records = [None, pa.py_buffer(np.ascontiguousarray(stream))]
+        return pa.Array.from_buffers(pa.binary(2 * length), len(stream) // length, records).cast(pa.binary())
+
+    def documents(begin: np.ndarray, ends: np.ndarray, ids: pa.Array) -> pa.Array:
         low, high = np.searchsorted(ends, begin, "right"), np.searchsorted(ends[:-1], begin + length, "left") + 1
         inside = np.concatenate([[0], np.cumsum(high - low)])
         held = ids.take(pa.array(np.arange(inside[-1]) + np.repeat(low - inside[:-1], high - low)))
-        tokens = pa.Array.from_buffers(pa.binary(2 * length), len(begin), [None, pa.py_buffer(np.ascontiguousarray(stream))])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.full(len(begin), TaskContext.get().partitionId(), np.int32)), pa.array(number + np.arange(len(begin))),
-             pa.ListArray.from_arrays(pa.array(inside, pa.int32()), held), tokens.cast(pa.binary())], ["task", "number", "doc_ids", "tokens"])
+        return pa.ListArray.from_arrays(pa.array(inside, pa.int32()), held)
     return run
 
 
 def write_training_order(documents: DataFrame, folder: str, length: int = 1024, shard_sequences: int = 8192,
-                         key: int = 1, end_token: int = 50256, tokenizer_path: str | None = None) -> DataFrame:
+                         key: int = 1, end_token: int = 50256, tokenizer_path: str | None = None,
+                         most_tasks: int = 20_000) -> DataFrame:
     """Write all tokens of documents (integer doc_id, text) to ``folder`` in a random training order.
 
     Sequences hold ``length`` ids of two bytes, low byte first.  A keyed permutation gives each
@@ -164,15 +216,21 @@ def write_training_order(documents: DataFrame, folder: str, length: int = 1024,
     between; only the last sequence of an input split is padded, with end tokens.  Special strings in a text
     are ordinary text, so no text can hold an end token.
 
+    The texts are encoded twice: first to learn how many sequences each task has, then to send every sequence to the task
+    of its shard.  So tokens are never stored on the way, but ``documents`` must read the same both times, as stored tables
+    do.  Each shard has a task of its own, up to ``most_tasks``; beyond that neighbours share one.
+
     Returns slot, shard, byte_offset and doc_ids of each sequence.  Null and empty texts have no tokens
     and are in no sequence; without any other text nothing is written.  Repeated rows are written repeatedly.
     """
     spark = documents.sparkSession
     tokenizer = spark.sparkContext.broadcast(read_tokenizer(tokenizer_path, "byte_bpe_50k.tiktoken"))
     texts = documents.where("length(text) > 0").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    with_tokens = materialize(texts.mapInArrow(_sequences(tokenizer, length, end_token),
-                                               "task int, number long, doc_ids array<long>, tokens binary"), "sequences")
-    tasks = with_tokens.groupBy("task").agg(F.count("*").alias("n"))
+
+    def sequences(content: str, kind: str) -> DataFrame:
+        return texts.mapInArrow(_sequences(tokenizer, length, end_token, content), f"task int, number long, {content} {kind}")
+    index = materialize(sequences("doc_ids", "array<long>"), "sequences")
+    tasks = index.groupBy("task").agg(F.count("*").alias("n"))
     before = Window.orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
     tasks = materialize(tasks.select("task", "n", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before")), "tasks")
     size = int(tasks.agg(F.sum("n")).first()[0] or 0)
@@ -181,13 +239,17 @@ def write_training_order(documents: DataFrame, folder: str, length: int = 1024,
     def slot_of(index: pd.Series) -> pd.Series:
         return pd.Series(permute(index.to_numpy(), size, key))
 
-    placed = (with_tokens.join(F.broadcast(tasks), "task").withColumn("slot", slot_of(F.col("before") + F.col("number")))
-              .withColumn("shard", F.floor(F.col("slot") / shard_sequences)))
+    def placed(rows: DataFrame) -> DataFrame:
+        # One row for each task of the scan.
+        return (rows.join(F.broadcast(tasks), "task").withColumn("slot", slot_of(F.col("before") + F.col("number")))
+                .withColumn("shard", F.floor(F.col("slot") / shard_sequences)))
     if size:
-        (placed.select("slot", "shard", F.col("tokens").cast("string").alias("value"))
-         .repartitionByRange(-(-size // shard_sequences), "shard").sortWithinPartitions("shard", "slot")
+        shards = -(-size // shard_sequences)
+        writers = min(shards, most_tasks)
+        (placed(sequences("tokens", "binary")).select("slot", "shard", F.col("tokens").cast("string").alias("value"))
+         .repartitionById(writers, F.floor(F.col("shard") * writers / shards).cast("int")).sortWithinPartitions("shard", "slot")
          .select("shard", "value").write.partitionBy("shard").text(folder))
-    return placed.select("slot", "shard", (F.col("slot") % shard_sequences * (2 * length + 1)).alias("byte_offset"), "doc_ids")
+    return placed(index).select("slot", "shard", (F.col("slot") % shard_sequences * (2 * length + 1)).alias("byte_offset"), "doc_ids")
 
 
 def read_training_order(spark: SparkSession, folder: str, length: int = 1024, shard_sequences: int = 8192,

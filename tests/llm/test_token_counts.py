@@ -5,10 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from basketflow.llm.tokens import count_tokens, permute, read_training_order, write_training_order
+from basketflow.llm.tokens import (BETWEEN, PieceTokens, count_tokens, permute, rank_encoding, read_tokenizer, read_training_order,
+                                   write_training_order)
 from invented import frame, odd_rows, prose
 
 pytestmark = pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="TOKENIZER_DIR names the folder of tokenizer files")
@@ -55,3 +57,34 @@ def test_training_order_round_trip(spark, tokenizer, tmp_path):
     later = read_training_order(spark, folder, 64, 16, first_slot=20).collect()
     assert sorted(r.slot for r in later) == list(range(20, len(index)))
     assert write_training_order(frame(spark, []), str(tmp_path / "none")).count() == 0
+
+
+def test_pieces_give_the_tokens_of_whole_texts(tokenizer):
+    encoding = rank_encoding(read_tokenizer(None, "byte_bpe_50k.tiktoken"))
+    rng = random.Random(13)
+    marks = [" ", "  ", "\n", "\t", "a", "B", "'s", "12", ".", "<|endoftext|>", " the", "é", "\r\n", "漢", "\u00a0", "\u3000"]
+    texts = ["".join(rng.choice(marks) for _ in range(rng.randint(0, 30))) for _ in range(2000)]
+    for held in (texts, [*texts[:20], f"a {BETWEEN} b{BETWEEN}"], [""], []):
+        found = PieceTokens(encoding, pa.array(held, pa.string()))
+        want = [encoding.encode(t, disallowed_special=()) for t in held]
+        if BETWEEN not in "".join(held):
+            assert found.stream(50256).tolist() == [t for own in want for t in [*own, 50256]]
+        assert found.counts.tolist() == list(map(len, want))
+
+
+def test_training_order_is_the_permuted_stream(spark, tokenizer, tmp_path):
+    rng = random.Random(12)
+    rows = [(i, prose(rng, rng.randint(0, 200)), "en", "a", 0) for i in range(60)]
+    folder = str(tmp_path / "shards")
+    index = {r.slot: r.doc_ids for r in write_training_order(frame(spark, rows).coalesce(1), folder, 32, 8, key=5, most_tasks=3).collect()}
+    stream, owner = [], []
+    for doc_id, text, *_ in rows:
+        if text:
+            stream += [*tokenizer.encode(text, add_special_tokens=False).ids, 50256]
+            owner += [doc_id] * (len(stream) - len(owner))
+    size = -(-len(stream) // 32)
+    stream += [50256] * (size * 32 - len(stream))
+    slots = permute(np.arange(size), size, key=5).tolist()
+    read = {r.slot: np.frombuffer(r.tokens, "<u2").tolist() for r in read_training_order(spark, folder, 32, 8).collect()}
+    assert read == {slot: stream[32 * i:32 * i + 32] for i, slot in enumerate(slots)}
+    assert index == {slot: sorted(set(owner[32 * i:32 * i + 32])) for i, slot in enumerate(slots)}
