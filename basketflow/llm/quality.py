@@ -27,26 +27,39 @@ def with_hashes(rows: DataFrame, words: str) -> DataFrame:
         "endings", F.transform(words, lambda w: F.xxhash64(F.substring(w, -3, 3))))
 
 
+def with_repeated_places(rows: DataFrame, runs: str, upper: Column, name: str) -> DataFrame:
+    """Add ``name``: the places of the hashes in ``runs`` that are there more than once, in order.
+
+    Most texts repeat nothing, and their count of distinct hashes tells so.  In the others each place becomes one number
+    with the ``upper`` bits of its hash, so equal hashes are neighbours once sorted, and the whole hashes confirm it.  Only
+    where different ones share their upper bits is the whole text searched for an equal one.
+    """
+    top = lambda x: x.bitwiseAND(F.col("_upper"))
+    placed = F.sort_array(F.transform(runs, lambda h, i: top(h).bitwiseOR(i.cast("long"))))
+    repeats = F.size(F.array_distinct(runs)) < F.size(runs)
+    rows = rows.withColumn("_upper", upper)
+    rows = rows.withColumn("_sorted", F.when(repeats, placed).otherwise(F.array().cast("array<long>")))
+    whole = lambda x: F.get(F.col(runs), (x - top(x)).cast("int"))
+    near = lambda x, i: F.coalesce(top(x) == top(F.get(F.col("_sorted"), i)), F.lit(False))
+    same = lambda x, i: near(x, i) & (whole(x) == whole(F.get(F.col("_sorted"), i)))
+    other = lambda x: F.exists("_sorted", lambda y: (y != x) & (whole(y) == whole(x)))
+    found = F.filter("_sorted", lambda x, i: same(x, i + 1) | same(x, i - 1) | ((near(x, i + 1) | near(x, i - 1)) & other(x)))
+    return rows.withColumn(name, F.sort_array(F.transform(found, lambda x: x - top(x)))).drop("_upper", "_sorted")
+
+
 def repeated_words(rows: DataFrame, hashes: str, name: str, window: int = 3) -> DataFrame:
     """Add ``name``: how many words lie in a run of ``window`` words that the text holds more than once.
 
-    Most texts repeat no run, and their count of distinct runs tells so.  In the others each run is one
-    number: the upper bits of its hash, and its place in the lower ones, as many as the places
-    need.  Sorted, equal runs are neighbours.  The places of repeated runs, sorted again, cover at
-    most ``window`` words each up to the next.
+    The places of repeated runs cover at most ``window`` words each up to the next.
     """
     behind = lambda i: [F.get(F.col(hashes), i + k) for k in range(1, window)]
     first = F.slice(hashes, F.lit(1), F.greatest(F.size(hashes) - (window - 1), F.lit(0)))
-    rows = rows.withColumn("_upper", F.coalesce(F.expr(f"-shiftleft(1L, length(bin(size({hashes}))))"), F.lit(0).cast("long")))
     rows = rows.withColumn("_runs", F.transform(first, lambda h, i: F.xxhash64(h, *behind(i))))
-    upper = lambda x: x.bitwiseAND(F.col("_upper"))
-    placed = F.sort_array(F.transform("_runs", lambda h, i: upper(h).bitwiseOR(i.cast("long"))))
-    rows = rows.withColumn("_runs", F.when(F.size(F.array_distinct("_runs")) < F.size("_runs"), placed).otherwise(F.array().cast("array<long>")))
-    same = lambda x, i: F.coalesce(upper(x) == upper(F.get(F.col("_runs"), i)), F.lit(False))
-    found = F.filter("_runs", lambda x, i: same(x, i + 1) | same(x, i - 1))
-    rows = rows.withColumn("_places", F.sort_array(F.transform(found, lambda x: x - upper(x))))
+    # As many lower bits as the places need.
+    upper = F.coalesce(F.expr(f"-shiftleft(1L, length(bin(size({hashes}))))"), F.lit(0).cast("long"))
+    rows = with_repeated_places(rows, "_runs", upper, "_places")
     covered = F.transform("_places", lambda p, i: F.least(F.lit(window), F.coalesce(F.get(F.col("_places"), i + 1) - p, F.lit(window))))
-    return rows.withColumn(name, F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x)).drop("_upper", "_runs", "_places")
+    return rows.withColumn(name, F.aggregate(covered, F.lit(0).cast("long"), lambda a, x: a + x)).drop("_runs", "_places")
 
 
 def bucket(hashed: Column) -> Column:

@@ -4,7 +4,9 @@ import random
 import re
 from collections import Counter
 
-from basketflow.llm.quality import judge_quality
+from pyspark.sql import functions as F
+
+from basketflow.llm.quality import judge_quality, repeated_words, with_repeated_places
 from invented import frame, odd_rows, prose, words
 
 
@@ -37,3 +39,15 @@ def test_no_rows_and_nothing_trusted(spark):
     assert judge_quality(none, none).count() == 0
     row = judge_quality(frame(spark, [(1, prose(random.Random(4), 90), None, None, None)]), none).first()
     assert row.score == 0 and row.kept
+
+
+def test_repeats_are_counted_by_whole_hashes(spark):
+    # Hashes of 200,000 words, of which a few runs come again at the end.
+    rows = spark.range(1).select(F.transform(F.sequence(F.lit(0), F.lit(200_000)), lambda i: F.xxhash64(i)).alias("hashes"))
+    rows = rows.withColumn("hashes", F.concat("hashes", F.slice("hashes", 1000, 4), F.slice("hashes", 1, 2)))
+    assert repeated_words(rows, "hashes", "n").first().n == 8
+
+    # With so few upper bits, different hashes look alike and lie between equal ones.
+    alike = spark.createDataFrame([([5, 6, 7, 5, 8, 7, 9],), ([1, 2, 3],), ([],)], "runs array<long>")
+    found = with_repeated_places(alike, "runs", F.lit(-8).cast("long"), "places").collect()
+    assert [r.places for r in found] == [[0, 2, 3, 5], [], []]
