@@ -12,7 +12,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F, types as T
 
 from basketflow.llm.words import WHITE_SPACE, Words, by_bytes, per_text
 
@@ -126,10 +126,10 @@ def label_words(scores: np.ndarray, first: np.ndarray, switch: float) -> np.ndar
         return labels
     length, at = n[mixed], first[mixed]
     value = scores[at].astype(np.float64)
-    back = np.zeros((int(length.sum()), scores.shape[1]), np.int8)
+    back = np.zeros((int(length.sum()), scores.shape[1]), np.int16)
     active = np.searchsorted(-length, -np.arange(length[0]), "left")
     offset = np.concatenate([[0], np.cumsum(active)])
-    own = np.arange(scores.shape[1], dtype=np.int8)
+    own = np.arange(scores.shape[1], dtype=np.int16)
     for t in range(1, length[0]):
         k = active[t]
         top = value[:k].argmax(axis=1)
@@ -185,8 +185,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, switch: float
     if not model.languages:
         return rows.select(*(F.col(f"`{c}`") for c in others), F.lit(UNKNOWN).alias("lang_pred"),
                            F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("n_spans"))
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in rows.schema if f.name != "text"),
-                        "lang_pred string, score double, n_spans long"])
+    schema = T.StructType([f for f in rows.schema if f.name != "text"]).add("lang_pred", "string").add("score", "double").add("n_spans", "long")
     found = rows.mapInArrow(predict_languages(documents.sparkSession.sparkContext.broadcast(model), switch), schema)
     told = lambda name, other: F.when(F.col("_letter"), F.col(name)).otherwise(F.lit(other)).alias(name)
     return found.select(*(F.col(f"`{c}`") for c in others), told("lang_pred", UNKNOWN), told("score", 0.0), told("n_spans", 0))

@@ -1,6 +1,8 @@
 """Language identification on held-out documents, and on odd and mixed texts."""
 
-from basketflow.llm.language import UNKNOWN, document_languages, identify_languages, train_languages
+import numpy as np
+
+from basketflow.llm.language import UNKNOWN, document_languages, identify_languages, label_words, train_languages
 from conftest import data_dir
 from invented import frame
 
@@ -31,3 +33,10 @@ def test_odd_and_mixed_texts(spark):
 def test_nothing_to_learn_from(spark):
     model = train_languages(frame(spark, [(1, None, "en")], "id long, text string, language string"))
     assert identify_languages(frame(spark, [(1, "some text", None, None, None)]), model).first().lang_pred == UNKNOWN
+
+
+def test_more_languages_than_a_byte_counts():
+    # Words whose best language is number 140, then 3, of 150.
+    scores = np.full((40, 150), -9.0, np.float32)
+    scores[:20, 140] = scores[20:, 3] = 0
+    assert label_words(scores, np.array([0, 40]), switch=12.0).tolist() == [140] * 20 + [3] * 20
