@@ -12,7 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
 from basketflow.llm.words import WORD_BASE, RangeHash, Words, by_bytes, mix, per_text
 from basketflow.operators.components import connected_components
@@ -171,10 +171,11 @@ def near_duplicates(documents: DataFrame, percent: int = 75, shingle_words: int
 
     sets = materialize(known.where("n_shingles > 0").groupBy("sum_key", "xor_key")
                        .agg(F.min("id").alias("node"), F.any_value("bands").alias("bands")), "sets")
-    members = materialize(known.join(sets.select("sum_key", "xor_key", "node"), ["sum_key", "xor_key"], "left")
-                          .groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.min("node").alias("node"),
-                                             F.max("node").alias("other")), "members")
-    same_id = members.where("node < other").select(F.col("node").alias("a"), F.col("other").alias("b"))
+    placed = (known.join(sets.select("sum_key", "xor_key", "node"), ["sum_key", "xor_key"], "left")
+              .groupBy("id", "node").agg(F.max("n_shingles").alias("n_shingles")))
+    placed = materialize(placed.withColumn("first", F.min("node").over(Window.partitionBy("id"))), "members")
+    members = placed.groupBy("id").agg(F.max("n_shingles").alias("n_shingles"), F.min("node").alias("node"))
+    same_id = placed.where("first < node").select(F.col("first").alias("a"), F.col("node").alias("b"))
     groups = _groups(sets, texts, same_id, shingle_words, percent)
 
     grouped = members.join(groups, "node", "left").select(
@@ -190,6 +191,10 @@ def _groups(sets: DataFrame, texts: DataFrame, links: DataFrame, size: int, perc
     drawn = F.struct(F.xxhash64("node", "bucket"), "node")
     heads = buckets.groupBy("bucket").agg(F.min(drawn)["node"].alias("low"), F.max(drawn)["node"].alias("high")).where("low != high")
     shared = materialize(buckets.join(heads, "bucket"), "buckets")
+    # Only texts that met another are compared, each once, however often its row repeats.
+    content = [F.xxhash64("text").alias("one"), F.xxhash64(F.lit(1), "text").alias("other")]
+    texts = materialize(texts.select("id", "text", *content).join(shared.select(F.col("node").alias("id")).distinct(), "id", "left_semi")
+                        .dropDuplicates(["id", "one", "other"]).select("id", "text"), "texts")
     met = shared.select(F.col("node").alias("a"), F.explode(F.array("low", "high")).alias("b")).where("a != b")
     groups = connected_components(links.union(_confirmed(met.distinct(), texts, size, percent)))
 

@@ -49,3 +49,11 @@ def test_no_rows_and_no_words(spark):
     assert near_duplicates(frame(spark, [])).count() == 0
     rows = near_duplicates(frame(spark, [(1, None, None, None, None), (2, "", None, None, None)])).collect()
     assert {tuple(r) for r in rows} == {(1, 0, 1, True), (2, 0, 2, True)}
+
+
+def test_an_id_with_many_texts_has_the_links_of_each(spark):
+    rng = random.Random(21)
+    texts = [prose(rng, 80) for _ in range(5)]
+    rows = [(50, t) for t in texts] * 2 + [(i, t + " more") for i, t in enumerate(texts)] + [(60, prose(rng, 80))]
+    got = near_duplicates(frame(spark, [(i, t, "en", "a", 0) for i, t in rows])).collect()
+    assert {r.doc_id: r.component_id for r in got} == {**dict.fromkeys([0, 1, 2, 3, 4, 50], 0), 60: 60} and len(got) == 7
