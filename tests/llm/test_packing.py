@@ -57,3 +57,31 @@ def test_near_copies_go_to_different_sequences(spark):
     for r in pack_documents(frame(spark, rows), capacity=512).collect():
         held[r.doc_id // 6].add(r.sequence_id)
     assert [len(held[group]) for group in range(12)] == [6] * 12
+
+
+def test_copies_never_share_a_sequence_however_few_are_needed(spark):
+    rng = random.Random(12)
+    copy = prose(rng, 100)
+    rows = [(i, copy, "en", "hot", 0) for i in range(10)] + [(10 + i, prose(rng, 10), "en", "hot", 0) for i in range(30)]
+    got = pack_documents(frame(spark, rows), capacity=1000, most_of_source=3).collect()
+    held = defaultdict(list)
+    for r in got:
+        held[r.sequence_id].append(r.doc_id)
+    assert all(sum(i < 10 for i in ids) <= 1 and len(ids) <= 3 for ids in held.values()) and len(held) == 14
+
+
+def test_best_fit_equals_a_search_through_all_bins():
+    rng = random.Random(13)
+    for _ in range(200):
+        sizes = [rng.randint(1, 20) for _ in range(60)]
+        marks = [rng.choice([0, 0, 1, 2, 4, 3]) for _ in sizes]
+        left, held = [], []
+        for size, mark, found in zip(sizes, marks, best_fit(sizes, marks, 20)):
+            fits = [r for r, h in zip(left, held) if r >= size and not h & mark]
+            if found == len(left):
+                assert not fits
+                left.append(20)
+                held.append(0)
+            assert not held[found] & mark and left[found] == min(fits, default=20)
+            left[found] -= size
+            held[found] |= mark
