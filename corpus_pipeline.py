@@ -6,26 +6,36 @@ again for the next one.  All stages but the last return the columns of the docum
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from basketflow.llm.language import UNKNOWN, corpus_languages, identify_languages
 from basketflow.llm.mixing import mix_sources
 from basketflow.llm.near_duplicates import near_duplicates
-from basketflow.llm.packing import pack_documents
+from basketflow.llm.packing import document_key, pack_documents
 from basketflow.llm.repeated_lines import drop_repeated_runs
 from basketflow.session import materialize
 
 
+def as_row(docs: DataFrame) -> Column:
+    """All columns as one, so that their names can't clash with those of an operator."""
+    return F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row")
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language the model knows, with ``lang`` as it was found in the text."""
-    row = F.struct(*docs.columns).alias("row")
-    found = identify_languages(docs.select(row, "text"), corpus_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
+    found = identify_languages(docs.select(as_row(docs), "text"), corpus_languages(docs)).where(F.col("lang_pred") != UNKNOWN)
     return found.select(*(F.col("lang_pred").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns))
 
 
 def drop_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that occurred earlier; those of which nothing is left go."""
-    return drop_repeated_runs(docs).where("length(text) > 0").withColumn("n_chars", F.length("text").cast("long"))
+    """Documents without the passages that occurred earlier.
+
+    A document of which less than a quarter is left was a copy of earlier ones, so the rest goes too, as do documents
+    with nothing but white space.
+    """
+    left = drop_repeated_runs(docs.withColumn("n_chars", F.length("text").cast("long")))
+    return (left.where(F.col("text").rlike(r"[^\x20\x09-\x0D]") & (4 * F.length("text") >= F.col("n_chars")))
+            .withColumn("n_chars", F.length("text").cast("long")))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,11 +43,11 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Rows with the same id and different texts are different documents.
     """
-    keyed = docs.where("doc_id is not null").withColumn("_key", F.xxhash64("doc_id", "text"))
-    groups = near_duplicates(keyed, id_column="_key").select("_key", "component_id")
-    kept = (keyed.select("_key", "doc_id").join(groups, "_key").groupBy("component_id")
-            .agg(F.min(F.struct("doc_id", "_key")).alias("first")).select("first._key"))
-    return keyed.join(kept, "_key", "left_semi").dropDuplicates(["_key"]).select(docs.columns).union(docs.where("doc_id is null"))
+    keyed = docs.where("doc_id is not null").select(as_row(docs), document_key().alias("key"), "doc_id", "text")
+    groups = near_duplicates(keyed, id_column="key").select("key", "component_id")
+    kept = (keyed.select("key", "doc_id").join(groups, "key").groupBy("component_id")
+            .agg(F.min(F.struct("doc_id", "key")).alias("first")).select("first.key"))
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select("row.*").union(docs.where("doc_id is null"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,11 +55,12 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document that a target cuts counts as taken where at least half of its words are in.
     """
-    taken = (mix_sources(docs).groupBy("doc_id").agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times"),
-                                                     F.min("slot").alias("slot")).where("times > 0")
-             .select(F.col("doc_id").alias("of"), "times", "slot"))
-    rows = docs.join(taken, F.col("doc_id").eqNullSafe(F.col("of"))).withColumn("time", F.explode(F.expr("sequence(1, times)")))
-    return rows.repartitionByRange("time", "slot", "doc_id").sortWithinPartitions("time", "slot", "doc_id").select(docs.columns)
+    taken = (mix_sources(docs).where("size > 0").groupBy("doc_id")
+             .agg(F.max(F.round(F.col("taken") / F.col("size"))).cast("int").alias("times"), F.min("slot").alias("slot"))
+             .where("times > 0").withColumnRenamed("doc_id", "of"))
+    rows = (docs.select(as_row(docs), "doc_id").join(taken, F.col("doc_id").eqNullSafe(F.col("of")))
+            .withColumn("time", F.explode(F.expr("sequence(1, times)"))))
+    return rows.repartitionByRange("time", "slot", "doc_id").sortWithinPartitions("time", "slot", "doc_id").select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
