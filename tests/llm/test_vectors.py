@@ -36,7 +36,7 @@ def test_recall_over_blocks(spark):
     vectors[1000:1400] = vectors[1000]  # many copies: the smallest ids come first
     ids = np.arange(6000)
     table = frame(spark, [(int(i), v.tolist(), 0) for i, v in zip(ids, vectors)], VECTORS)
-    got = nearest_vectors(table, table.where("vec_id % 20 = 0"), block_rows=3000, query_rows=200).collect()
+    got = nearest_vectors(table, table.where("vec_id % 20 = 0"), block_rows=3000).collect()
     want = truth(ids, vectors.astype(float), ids % 20 == 0, 20)
     assert recall(got, want) >= 0.9
     exact = {(q, v): s for q, hits in want.items() for v, s in hits}
