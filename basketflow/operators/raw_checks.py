@@ -6,7 +6,7 @@ column expressions plus grouped aggregates, so each is one or two shuffles on sm
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketflow.functions.items import anchored_name, anchored_price
@@ -15,8 +15,9 @@ from basketflow.functions.text import MISSING_TOKENS, split_basket, title_case
 from basketflow.functions.times import format_clean_time, parse_sale_time, utc_date
 from basketflow.operators.archive import content_hash
 from basketflow.operators.staging import plain_number
-from basketflow.sources.tables import RAW_FIELDS
 from basketflow.operators.transform import REQUIRED, all_present, drop_incomplete_rows, judge_sales
+from basketflow.sources.tables import RAW_FIELDS
+
 
 def kept_sales(raw: DataFrame) -> DataFrame:
     """Sales whose required fields are all present (payment fields are never judged)."""
@@ -96,6 +97,37 @@ def product_price_history(raw: DataFrame) -> DataFrame:
     return periods.select("product_name", "valid_from", F.date_sub(following, 1).alias("valid_to"), "price", "sale_days")
 
 
+def customer_return_cohorts(raw: DataFrame) -> DataFrame:
+    """How many customers of each first month have a sale so many months later, and their share; no names come back.
+
+    Customers are told apart by name, without case and outer blanks.  Times are read day first.
+    """
+    month = F.trunc(parse_sale_time("timestamp", day_first=True).cast("date"), "month")
+    visits = kept_sales(raw).select(folded("customer_name").alias("customer"), month.alias("month")).filter("month is not null").distinct()
+    since = visits.withColumn("first_month", F.min("month").over(Window.partitionBy("customer")))
+    later = F.months_between("month", "first_month").cast("int")
+    cohorts = since.groupBy("first_month", later.alias("months_later")).agg(F.count("*").alias("customers"))
+    # Everyone has a sale in their first month.
+    everyone = F.max("customers").over(Window.partitionBy("first_month"))
+    return cohorts.withColumn("share", F.col("customers") / everyone)
+
+
+def missing_till_days(files: DataFrame) -> DataFrame:
+    """Runs of days for which no file of a store landed, up to the latest day of any store.
+
+    The path of a file tells store and day: incoming/<store>/<yyyy>/<mm>/<dd>/<name>.  Other paths don't count.
+    """
+    path = r"^incoming/([^/]+)/([0-9]{4})/([0-9]{2})/([0-9]{2})/[^/]+$"
+    part = [F.regexp_extract("source_file", path, i) for i in range(1, 5)]
+    days = (files.select("source_file").distinct().filter(F.col("source_file").rlike(path))
+            .select(part[0].alias("store_folder"), F.concat_ws("-", *part[1:]).try_cast("date").alias("day"))
+            .filter("day is not null").distinct())
+    latest = days.agg(F.max("day")).first()[0]
+    following = F.coalesce(F.lead("day").over(Window.partitionBy("store_folder").orderBy("day")), F.date_add(F.lit(latest).cast("date"), 1))
+    return (days.withColumn("next", following).withColumn("days", F.datediff("next", "day") - 1).filter("days > 0")
+            .select("store_folder", F.date_add("day", 1).alias("missing_from"), F.date_sub("next", 1).alias("missing_to"), "days"))
+
+
 def missing_value_tokens(raw: DataFrame, columns=RAW_FIELDS) -> DataFrame:
     """Per raw column and missing-value token, how many values equal it exactly."""
     tokens = ("",) + tuple(MISSING_TOKENS)
@@ -190,12 +222,16 @@ def late_revenue_restatement(raw_with_copies: DataFrame, day_first: bool = False
             .agg(F.count("*").alias("sales"), F.sum("total").cast("decimal(20,2)").alias("revenue")))
 
 
-def store_name_variants(raw: DataFrame) -> DataFrame:
+def folded(text: str) -> Column:
+    """A text without outer white space and letter case."""
     # Upper case first, which spells out ligatures and sharp s; lower case alone keeps the final sigma apart.  Blanks
     # are cut between the two, because Spark drops an upper case right inside a lower case.
-    key = F.translate(F.lower(F.regexp_replace(F.upper("store"), r"(?U)^\s+|\s+$", "")), "ς", "σ")
+    return F.translate(F.lower(F.regexp_replace(F.upper(text), r"(?U)^\s+|\s+$", "")), "ς", "σ")
+
+
+def store_name_variants(raw: DataFrame) -> DataFrame:
     return (raw.filter(F.col("store").isNotNull())
-            .groupBy(key.alias("store_key"))
+            .groupBy(folded("store").alias("store_key"))
             .agg(F.array_sort(F.collect_set("store")).alias("variants"), F.count("*").alias("rows"))
             .filter(F.size("variants") > 1))
 

@@ -61,6 +61,16 @@ def product_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.product_price_history(till_sales(spark, tables_dir))
 
 
+def customer_return_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many customers come back in the months after their first visit."""
+    return C.customer_return_cohorts(till_sales(spark, tables_dir))
+
+
+def missing_till_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Days for which a store's till file never landed."""
+    return C.missing_till_days(read_table(spark, tables_dir, "till_sales"))
+
+
 def missing_value_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often each raw column holds each missing-value token."""
     return C.missing_value_tokens(till_sales(spark, tables_dir))

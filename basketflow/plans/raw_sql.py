@@ -129,6 +129,24 @@ SELECT store, payment, count(*) AS sales,
 
 _NUMERIC = r"regexp_matches(trim(total_price), '^[-+]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$')"
 
+CUSTOMER_RETURN_COHORTS_SQL = f"""WITH {RAW}, {KEPT},
+visits AS (SELECT DISTINCT lower(regexp_replace(customer_name, '^\\s+|\\s+$', '', 'g')) AS customer,
+                  CAST(date_trunc('month', {sale_time('"timestamp"', day_first=True)}) AS DATE) AS month FROM kept),
+since AS (SELECT *, min(month) OVER (PARTITION BY customer) AS first_month FROM visits WHERE month IS NOT NULL),
+sizes AS (SELECT first_month, count(DISTINCT customer) AS n FROM since GROUP BY 1)
+SELECT s.first_month, CAST(date_diff('month', s.first_month, month) AS INTEGER) AS months_later, count(*) AS customers,
+       count(*) / any_value(n) AS share FROM since s JOIN sizes z ON z.first_month = s.first_month GROUP BY 1, 2"""
+
+MISSING_TILL_DAYS_SQL = r"""
+WITH files AS (SELECT DISTINCT regexp_extract(source_file, '^incoming/([^/]+)/(\d{4})/(\d{2})/(\d{2})/[^/]+$', ['store', 'y', 'm', 'd']) AS f
+               FROM till_sales),
+days AS (SELECT DISTINCT f.store AS store, TRY_CAST(f.y || '-' || f.m || '-' || f.d AS DATE) AS day FROM files WHERE f.store <> ''),
+firsts AS (SELECT store, min(day) AS first_day FROM days WHERE day IS NOT NULL GROUP BY store),
+wanted AS (SELECT store, CAST(unnest(generate_series(first_day, (SELECT max(day) FROM days), INTERVAL 1 DAY)) AS DATE) AS day FROM firsts),
+missing AS (SELECT * FROM wanted EXCEPT SELECT * FROM days),
+runs AS (SELECT store, day, day - CAST(row_number() OVER (PARTITION BY store ORDER BY day) AS INTEGER) AS run FROM missing)
+SELECT store AS store_folder, min(day) AS missing_from, max(day) AS missing_to, CAST(count(*) AS INTEGER) AS days FROM runs GROUP BY store, run"""
+
 BASKET_VALUE_BY_PAYMENT_SQL = f"""WITH {RAW}, {KEPT}
 SELECT store, upper(trim(cash_or_card)) AS payment, count(*) AS sales, avg(CAST(trim(total_price) AS DECIMAL(28,8))) AS avg_basket_value
 FROM kept WHERE upper(trim(cash_or_card)) IN ('CASH', 'CARD') AND {_NUMERIC} GROUP BY 1, 2"""

@@ -5,7 +5,7 @@ from decimal import Decimal as D
 
 from basketflow.operators.archive import (clean_rows_from_archive, read_clean_archive, sales_without_personal_data,
                                           write_clean_archive)
-from basketflow.operators.raw_checks import product_price_history
+from basketflow.operators.raw_checks import customer_return_cohorts, missing_till_days, product_price_history
 from basketflow.operators.repair import repair_order_dates, repair_warehouse
 from basketflow.operators.transform import transform_sales
 from basketflow.session import materialize
@@ -105,3 +105,21 @@ def test_notifications_and_landed_files_are_reconciled(spark):
     seen = first_seen(clean, "product_name", named_files(messages, CLEAN_QUEUE)).collect()
     assert sorted(map(tuple, seen), key=str) == sorted(
         [("Tea", dt.date(2024, 1, 2), "c1"), ("Bun", dt.date(2024, 1, 5), "c0"), ("Pie", None, "c2")], key=str)
+
+
+def test_missing_days_of_each_store(spark):
+    paths = ["incoming/A/2024/02/27/x.csv", "incoming/A/2024/03/02/x.csv", "incoming/A/2024/03/02/x (resend).csv", "incoming/B/2024/03/05/x.csv",
+             "incoming/A/2024/02/30/x.csv", "incoming/A/2024/03/09", "other/A/2024/03/09/x.csv"]
+    got = missing_till_days(spark.createDataFrame([(p,) for p in paths], "source_file string")).collect()
+    assert sorted(map(tuple, got)) == [("A", dt.date(2024, 2, 28), dt.date(2024, 3, 1), 3), ("A", dt.date(2024, 3, 3), dt.date(2024, 3, 5), 3)]
+    assert missing_till_days(spark.createDataFrame([], "source_file string")).count() == 0
+
+
+def test_customers_who_come_back(spark):
+    # Customers are made up for the test.
+    visits = [("Ada", "05/01/2021 09:00"), (" ADA ", "06/03/2021 09:00"), ("ada", "07/03/2021 09:00"), ("Bo", "31/01/2021 10:00"),
+              ("Cy", "01/02/2021 10:00"), ("Cy", "01/01/2022 10:00"), ("Di", "31/02/2021 10:00"), ("NA", "01/02/2021 10:00")]
+    rows = [sale("a.csv", i, name=name, time=time) for i, (name, time) in enumerate(visits)]
+    got = customer_return_cohorts(spark.createDataFrame(rows, RAW)).collect()
+    january, february = dt.date(2021, 1, 1), dt.date(2021, 2, 1)
+    assert sorted(map(tuple, got)) == [(january, 0, 2, 1.0), (january, 2, 1, 0.5), (february, 0, 1, 1.0), (february, 11, 1, 1.0)]
