@@ -258,3 +258,58 @@ def top_products_by_units(transactions, products, k: int = 10) -> DataFrame:
     return (per.orderBy(F.desc("units"), "product_id").limit(k)
             .withColumn("rank", F.row_number().over(w).cast("int"))
             .select("rank", "product_id", F.col("units").alias("approx_units")))
+
+
+def revenue_change_breakdown(transactions, orders, products) -> DataFrame:
+    """Each store's revenue of a quarter beside that of the same quarter a year earlier, split by what became of its products.
+
+    Products sold in both quarters are kept: ``kept_now`` less ``kept_at_old_prices`` is what prices changed, and
+    ``kept_at_old_prices`` less ``kept_before`` what units did.  ``gone_before`` and ``new_now`` hold the revenue of all
+    others.  Only quarters with sales in both years have a row.
+    """
+    quarter = F.trunc(F.to_date("datetime"), "quarter")
+    per = (known_lines(transactions, orders, products).groupBy("store_name", quarter.alias("quarter"), "product_id")
+           .agg(F.sum("units").alias("units"), F.sum("transaction_price").alias("revenue")))
+    # Every figure counts for its own quarter and as the past of the one a year later, which spares a join with itself.
+    both = per.select("store_name", "product_id", "units", "revenue", F.inline(F.array(
+        F.struct(F.col("quarter").alias("quarter"), F.lit(True).alias("now")),
+        F.struct(F.add_months("quarter", 12).alias("quarter"), F.lit(False).alias("now")))))
+
+    def one(column, now):
+        return F.max(F.when(F.col("now") == now, F.col(column)))
+    product = both.groupBy("store_name", "quarter", "product_id").agg(
+        one("units", True).alias("units_now"), one("units", False).alias("units_before"),
+        one("revenue", True).alias("now"), one("revenue", False).alias("before"))
+    kept = F.coalesce((F.col("units_now") > 0) & (F.col("units_before") > 0), F.lit(False))
+
+    def total(column, where):
+        return F.coalesce(F.sum(F.when(where, F.col(column))), F.lit(0)).cast(REVENUE)
+    old_prices = F.when(kept, F.col("units_now") * F.col("before").cast("double") / F.col("units_before"))
+    return (product.groupBy("store_name", "quarter")
+            .agg(total("before", kept).alias("kept_before"), F.coalesce(F.sum(old_prices), F.lit(0.0)).alias("kept_at_old_prices"),
+                 total("now", kept).alias("kept_now"), total("before", ~kept).alias("gone_before"), total("now", ~kept).alias("new_now"),
+                 F.count("units_before").alias("had"), F.count("units_now").alias("has"))
+            .filter("had > 0 and has > 0").drop("had", "has"))
+
+
+def half_loaded_files(lines, transactions, orders, products) -> DataFrame:
+    """How much of each clean file is stored: its order ids, and its pairs of order and product name.
+
+    ``status`` is loaded, partial or not_loaded.  Lines without an order id or product name don't count.  A load that
+    stopped between its tables leaves orders without their lines, or some of both.
+    """
+    usable = F.col("order_id").isNotNull() & (F.col("order_id") != "") & F.col("product_name").isNotNull()
+    pairs = lines.select("source_file", *(F.when(usable, F.col(c)).alias(c) for c in ("order_id", "product_name"))).distinct()
+    stored_orders = orders.select("order_id", F.lit(1).alias("order_stored")).distinct()
+    stored_lines = (transactions.select("order_id", "product_id").join(products.select("product_id", "product_name"), "product_id")
+                    .select("order_id", "product_name", F.lit(1).alias("line_stored")).distinct())
+    per_order = (pairs.join(stored_lines, ["order_id", "product_name"], "left").groupBy("source_file", "order_id")
+                 .agg(F.count("product_name").alias("order_lines"), F.count("line_stored").alias("order_lines_stored"))
+                 .join(stored_orders, "order_id", "left"))
+    status = (F.when((F.col("orders_stored") == 0) & (F.col("order_lines_stored") == 0), "not_loaded")
+              .when((F.col("orders_stored") == F.col("orders")) & (F.col("order_lines_stored") == F.col("order_lines")), "loaded")
+              .otherwise("partial"))
+    return (per_order.groupBy("source_file")
+            .agg(F.count("order_id").alias("orders"), F.count("order_stored").alias("orders_stored"),
+                 F.sum("order_lines").alias("order_lines"), F.sum("order_lines_stored").alias("order_lines_stored"))
+            .withColumn("status", status))

@@ -127,6 +127,16 @@ def next_item_recommendation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return M.recommend_next_items(lines, "2024-03-01")
 
 
+def revenue_change_breakdown(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What prices, units, and products that came or went did to each store's revenue since the same quarter a year earlier."""
+    return R.revenue_change_breakdown(*_wh(spark, tables_dir))
+
+
+def half_loaded_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether the stored tables hold each clean file in full, in part or not at all."""
+    return R.half_loaded_files(read_table(spark, tables_dir, "clean_items"), *_wh(spark, tables_dir))
+
+
 # Reference SQL (DuckDB) for the reports, used by the tests.
 ORDERS_ONCE_SQL = """
 orders_once AS (
@@ -263,3 +273,29 @@ SELECT h.order_id, header_total, headers, CAST(coalesce(line_rows, 0) AS BIGINT)
        CAST(coalesce(lines_total, 0) AS DECIMAL(17,2)) AS lines_total
 FROM heads h LEFT JOIN sums s ON s.order_id = h.order_id
 WHERE coalesce(lines_total, 0) <> header_total"""
+
+REVENUE_CHANGE_BREAKDOWN_SQL = f"""WITH {KNOWN_LINES_SQL},
+per AS (SELECT store_name, CAST(date_trunc('quarter', datetime) AS DATE) AS quarter, product_id, sum(units) AS units,
+               sum(transaction_price) AS revenue FROM known_lines GROUP BY 1, 2, 3),
+past AS (SELECT store_name, CAST(quarter + INTERVAL 1 YEAR AS DATE) AS quarter, product_id, units, revenue FROM per),
+both_years AS (SELECT DISTINCT store_name, quarter FROM per INTERSECT SELECT DISTINCT store_name, quarter FROM past),
+p AS (SELECT store_name, quarter, n.units > 0 AND b.units > 0 IS TRUE AS kept, n.units AS un, b.units AS ub, n.revenue AS rn, b.revenue AS rb
+      FROM per n FULL JOIN past b USING (store_name, quarter, product_id))
+SELECT store_name, quarter, coalesce(sum(rb) FILTER (kept), 0) AS kept_before,
+       coalesce(sum(un * CAST(rb AS DOUBLE) / ub) FILTER (kept), 0) AS kept_at_old_prices, coalesce(sum(rn) FILTER (kept), 0) AS kept_now,
+       coalesce(sum(rb) FILTER (kept IS NOT TRUE), 0) AS gone_before, coalesce(sum(rn) FILTER (kept IS NOT TRUE), 0) AS new_now
+FROM p JOIN both_years USING (store_name, quarter) GROUP BY store_name, quarter"""
+
+HALF_LOADED_FILE_REPORT_SQL = """
+WITH usable AS (SELECT * FROM clean_items WHERE order_id <> '' AND product_name IS NOT NULL),
+o AS (SELECT source_file, count(DISTINCT order_id) AS orders,
+             count(DISTINCT order_id) FILTER (order_id IN (SELECT order_id FROM wh_orders)) AS orders_stored FROM usable GROUP BY 1),
+l AS (SELECT source_file, count(*) AS order_lines,
+             count(*) FILTER ((order_id, product_name) IN (SELECT (order_id, product_name) FROM wh_transactions JOIN wh_products USING (product_id)))
+             AS order_lines_stored
+      FROM (SELECT DISTINCT source_file, order_id, product_name FROM usable) GROUP BY 1),
+f AS (SELECT source_file, coalesce(orders, 0) AS orders, coalesce(orders_stored, 0) AS orders_stored, coalesce(order_lines, 0) AS order_lines,
+             coalesce(order_lines_stored, 0) AS order_lines_stored
+      FROM (SELECT DISTINCT source_file FROM clean_items) LEFT JOIN o USING (source_file) LEFT JOIN l USING (source_file))
+SELECT *, CASE WHEN orders_stored + order_lines_stored = 0 THEN 'not_loaded'
+               WHEN orders_stored = orders AND order_lines_stored = order_lines THEN 'loaded' ELSE 'partial' END AS status FROM f"""
