@@ -53,11 +53,13 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...], share: float, mos
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.row_number().over(ranked) - 1) % len(weights) + 1)
     room = (F.col("source_size") * most_repeats).cast("double")
     filling = Window.orderBy("fills_at", F.col("source").asc_nulls_last())
-    fuller, rest = filling.rowsBetween(Window.unboundedPreceding, -1), filling.rowsBetween(0, Window.unboundedFollowing)
+    fuller = filling.rowsBetween(Window.unboundedPreceding, -1)
+    # Weights are whole numbers, so the sum of those that follow is exact.
+    rest = F.sum("weight").over(Window.partitionBy()) - F.coalesce(F.sum("weight").over(fuller), F.lit(0.0))
     levels = (sources.withColumn("weight", weight.cast("double")).withColumn("room", room)
               .withColumn("fills_at", F.col("room") / F.col("weight"))
               .withColumn("total", F.sum("source_size").over(Window.partitionBy()) * share)
-              .withColumn("level", (F.col("total") - F.coalesce(F.sum("room").over(fuller), F.lit(0.0))) / F.sum("weight").over(rest)))
+              .withColumn("level", (F.col("total") - F.coalesce(F.sum("room").over(fuller), F.lit(0.0))) / rest))
     # The first source that the level does not fill sets the level of all that follow.
     level = F.max(F.when(F.col("level") < F.col("fills_at"), F.col("level"))).over(Window.partitionBy())
     return levels.withColumn("final", level).select(
