@@ -62,7 +62,10 @@ def _stretches(least_words: int):
 
 
 def _windows(least_words: int):
-    """Every window of ``least_words`` words inside the given stretches of each text."""
+    """Every window of ``least_words`` words inside the given stretches of each text.
+
+    ``head`` is a hash of the window's first half, so windows pass for equal only where both hashes agree.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in by_bytes(batches, "text"):
             words = Words(batch.column("text"))
@@ -76,8 +79,9 @@ def _windows(least_words: int):
             at = start + words.first[text]
             yield pa.RecordBatch.from_arrays([
                 batch.column("id").take(pa.array(text)), batch.column("key").take(pa.array(text)),
-                pa.array(ranges.of(at, at + least_words).view(np.int64)), pa.array(start, pa.int32()),
-            ], ["id", "key", "window", "start"])
+                pa.array(ranges.of(at, at + least_words).view(np.int64)),
+                pa.array(ranges.of(at, at + -(-least_words // 2)).view(np.int64)), pa.array(start, pa.int32()),
+            ], ["id", "key", "window", "head", "start"])
     return run
 
 
@@ -126,17 +130,17 @@ def drop_repeated_runs(documents: DataFrame, least_words: int = 50, id_column: s
     met = materialize(stretches.join(repeated, "print"), "met")
     first = materialize(met.groupBy("print", "stretch").agg(F.count("*").alias("n"), F.min(F.struct("id", "key", "start")).alias("first")), "first")
     earlier = F.expr(f"not (id <=> first.id and key = first.key) or start >= first.start + {least_words}")
-    whole = met.join(first.where("n > 1").select("stretch", "first"), "stretch").where(earlier).select("id", "key", "start", "end")
+    whole = met.join(first.where("n > 1").drop("n"), ["print", "stretch"]).where(earlier).select("id", "key", "start", "end")
 
     # Where stretches around one gram differ, each window in the first of each kind is looked up by itself.
     varied = first.groupBy("print").agg(F.count("*").alias("kinds")).where("kinds > 1").select("print")
-    parts = (met.join(first.join(varied, "print").select("stretch", "first"), "stretch").where(~earlier)
+    parts = (met.join(first.join(varied, "print").drop("n"), ["print", "stretch"]).where(~earlier)
              .groupBy("id", "key").agg(F.collect_set(F.struct("start", "end")).alias("runs")))
     windows = materialize(_with_runs(texts, parts).mapInArrow(
-        _windows(least_words), f"id {id_type}, key long, window long, start int"), "windows")
-    first_window = materialize(windows.groupBy("window").agg(F.count("*").alias("n"), F.min(F.struct("id", "key", "start")).alias("first"))
+        _windows(least_words), f"id {id_type}, key long, window long, head long, start int"), "windows")
+    first_window = materialize(windows.groupBy("window", "head").agg(F.count("*").alias("n"), F.min(F.struct("id", "key", "start")).alias("first"))
                                .where("n > 1").drop("n"), "first-windows")
-    part = windows.join(first_window, "window").where(earlier).select("id", "key", "start", (F.col("start") + least_words).alias("end"))
+    part = windows.join(first_window, ["window", "head"]).where(earlier).select("id", "key", "start", (F.col("start") + least_words).alias("end"))
     runs = whole.union(part).groupBy("id", "key").agg(F.collect_set(F.struct("start", "end")).alias("runs"))
 
     rows = documents.select(F.struct(*(F.col(f"`{c}`") for c in documents.columns if c != text_column)).alias("row"),
