@@ -1,5 +1,9 @@
 """Values at the edge of what a field may hold: long quoted fields, outer blanks, exact money, strict JSON."""
 
+import time
+
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from basketflow.operators.raw_checks import store_name_variants
@@ -8,6 +12,7 @@ from basketflow.plans.clean_jobs import SCIENTIFIC
 from basketflow.sources.events import unroutable
 from basketflow.sources.files import read_clean_files, write_clean_files
 from basketflow.sources.rawtext import parse_lines
+from basketflow.sources.tables import CLEAN_FIELDS
 
 
 def test_a_long_quoted_field_is_one_field(spark):
@@ -53,3 +58,18 @@ def test_text_behind_a_json_value_makes_it_invalid(spark):
                                "message_id string, queue_name string, receive_count int, sent_at string, payload string")
     got = {r.message_id: r.reason for r in unroutable(df).collect()}
     assert got == {"0": "no_records", "1": "bad_json", "2": "bad_json", "3": "bad_json", "4": "bad_json"}
+
+
+def test_many_small_clean_files_are_written_fast(spark, tmp_path):
+    n = 4000
+    clean = spark.range(n).select(F.concat(F.lit("in/"), F.col("id").cast("string"), F.lit(".csv")).alias("source_file"),
+                                  *[F.lit(f"{c}, x").alias(c) for c in CLEAN_FIELDS])
+    start = time.monotonic()
+    write_clean_files(clean, str(tmp_path / "clean"))
+    assert time.monotonic() - start < 15
+    files = list((tmp_path / "clean").glob("source_file=in%2F*.csv/*.csv"))
+    assert len(files) == n
+    text = ",".join(CLEAN_FIELDS) + "\n" + ",".join(f'"{c}, x"' for c in CLEAN_FIELDS) + "\n"
+    assert {f.read_text() for f in files} == {text}
+    with pytest.raises(AnalysisException):
+        write_clean_files(clean, str(tmp_path / "clean"), mode="error")
