@@ -3,6 +3,7 @@
 import datetime as dt
 from decimal import Decimal as D
 
+from basketflow.operators.raw_checks import replayed_files
 from basketflow.operators.rebuild import rebuild_warehouse
 from basketflow.operators.repair import full_product_names, repair_misread_prices
 from basketflow.operators.reports import half_loaded_files, revenue_change_breakdown
@@ -57,6 +58,14 @@ def test_file_order_changes_nothing_in_a_new_warehouse(spark):
     assert {line[2] for line in lines} == {"LEEDS"}
 
 
+def test_a_replayed_file_is_found_among_copies_of_its_lines(spark):
+    first = [sale("a.csv", 1), sale("a.csv", 2, store="York")]
+    resent = [("b.csv", *r[1:]) for r in first]
+    other = [("c.csv", *first[0][1:]), sale("c.csv", 2, store="Hull")]
+    found = replayed_files(landed(spark, [*first, *resent, resent[0], *other])).select("source_file", "original_file", "lines").collect()
+    assert [tuple(r) for r in found] == [("b.csv", "a.csv", 2)]
+
+
 def test_no_raw_sales_give_empty_tables(spark):
     built = rebuild_warehouse(landed(spark, [sale("a.csv", 1)]).filter("line_no > 1"))
     assert content(built) == ([], {}, {}, [])
