@@ -19,6 +19,7 @@ from basketflow.operators.raw_checks import folded, kept_sales, replayed_files
 from basketflow.operators.sequence import with_sequence
 from basketflow.operators.staging import plain_number
 from basketflow.session import materialize
+from basketflow.sources.tables import distinct_lines
 
 SALE = ("source_file", "line_no")
 AMOUNT = "decimal(17,2)"
@@ -36,14 +37,16 @@ class RebuiltWarehouse:
 def read_sales(raw: DataFrame) -> DataFrame:
     """Complete sales of files that repeat no earlier file, with time, total, items, and what keeps a sale out.
 
-    ``raw`` has one row per landed line.  ``reason`` is null for a good sale, otherwise the first that applies of
-    bad_timestamp, no_items, bad_item and bad_total.  No personal data is left.
+    ``raw`` may hold copies of a landed line, which count once.  ``reason`` is null for a good sale, otherwise the first
+    that applies of bad_timestamp, no_items, bad_item and bad_total.  No personal data is left.
     """
-    fresh = raw.join(replayed_files(raw).select("source_file"), "source_file", "left_anti")
+    replayed = materialize(replayed_files(raw).select("source_file"), "replayed-files")
+    kept = kept_sales(raw.join(replayed, "source_file", "left_anti"))
+    fresh = distinct_lines(kept.select(*SALE, "timestamp", "store", "basket_items", "total_price"))
     pieces = F.filter(split_basket(title_case("basket_items")), lambda p: p.rlike(r"\S"))
     items = F.transform(pieces, lambda p: F.struct(anchored_name(p).alias("product_name"), anchored_price(p).alias("price")))
-    sales = kept_sales(fresh).select(*SALE, "store", parse_sale_time("timestamp", day_first=True).alias("sale_time"),
-                                     plain_number("total_price").alias("total"), items.alias("items"))
+    sales = fresh.select(*SALE, "store", parse_sale_time("timestamp", day_first=True).alias("sale_time"),
+                         plain_number("total_price").alias("total"), items.alias("items"))
     unread = F.exists("items", lambda i: i["product_name"].isNull() | i["price"].isNull())
     return sales.withColumn("reason", F.when(F.col("sale_time").isNull(), "bad_timestamp").when(F.size("items") == 0, "no_items")
                             .when(unread, "bad_item").when(F.col("total").isNull(), "bad_total"))

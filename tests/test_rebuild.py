@@ -58,6 +58,11 @@ def test_file_order_changes_nothing_in_a_new_warehouse(spark):
     assert {line[2] for line in lines} == {"LEEDS"}
 
 
+def test_copies_of_a_line_count_once_in_a_new_warehouse(spark):
+    rows = [sale("a.csv", 1), sale("a.csv", 2, store="York"), sale("b.csv", 1)]
+    assert content(rebuild_warehouse(landed(spark, [*rows, rows[0], rows[0]]))) == content(rebuild_warehouse(landed(spark, rows)))
+
+
 def test_a_replayed_file_is_found_among_copies_of_its_lines(spark):
     first = [sale("a.csv", 1), sale("a.csv", 2, store="York")]
     resent = [("b.csv", *r[1:]) for r in first]
