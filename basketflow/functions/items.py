@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 # Default grammar: name run and price run.  "[^\n]" is "any one character" as the clean files
 # were produced by a matcher whose dot excluded only the line feed.
-NAME_RUN = r"[a-zA-Z -]+"
+NAME_LETTER = r"[a-zA-Z -]"
 PRICE_RUN = r"[0-9]+[^\n][0-9]+"
+# The first name run without the blanks before it and the hyphens and blanks behind it.
+NAME_IN_RUN = r"^[^a-zA-Z -]*+ *+((?:[a-zA-Z -]*[a-zA-Z])?)"
 
 # Anchored grammar: text, blanks, hyphen, blanks, signed decimal at the end of the trimmed piece.
 ANCHORED = r"(?s)^\s*(.*\S)\s+-\s+(-?[0-9]+(?:\.[0-9]+)?)\s*$"
@@ -26,24 +28,24 @@ def _col(c: Column | str) -> Column:
 
 def item_name(piece: Column | str) -> Column:
     """First name run, trailing hyphens and blanks cut, then trimmed; null when nothing matches."""
-    run = F.regexp_substr(_col(piece), F.lit(NAME_RUN))
-    return F.trim(F.regexp_replace(run, r"[- ]+$", ""))
+    p = _col(piece)
+    return F.when(p.rlike(NAME_LETTER), F.regexp_extract(p, NAME_IN_RUN, 1))
 
 
 def item_price(piece: Column | str) -> Column:
     """First price run as text; null when nothing matches."""
-    return F.regexp_substr(_col(piece), F.lit(PRICE_RUN))
+    return F.get(F.regexp_extract_all(_col(piece), F.lit(PRICE_RUN), 0), F.lit(0))
+
+
+def _anchored(piece: Column | str, group: int) -> Column:
+    return F.get(F.regexp_extract_all(_col(piece), F.lit(ANCHORED), group), F.lit(0))
 
 
 def anchored_name(piece: Column | str) -> Column:
     """Name under the anchored grammar, or null when the piece does not match."""
-    p = _col(piece)
-    name = F.trim(F.regexp_extract(p, ANCHORED, 1))
-    return F.when(p.rlike(ANCHORED) & (name != ""), name)
+    return F.trim(_anchored(piece, 1))
 
 
 def anchored_price(piece: Column | str, decimal_type: str = "decimal(9,2)") -> Column:
     """Price under the anchored grammar as a decimal, or null when the piece does not match."""
-    p = _col(piece)
-    ok = p.rlike(ANCHORED) & (F.trim(F.regexp_extract(p, ANCHORED, 1)) != "")
-    return F.when(ok, F.regexp_extract(p, ANCHORED, 2).try_cast(decimal_type))
+    return _anchored(piece, 2).try_cast(decimal_type)

@@ -84,6 +84,13 @@ def test_price_periods(spark):
         ("7Up", march(31), None, D("2.00"), 1)], key=str)
 
 
+def test_prices_are_read_once_for_equal_pieces_of_a_day(spark, capsys):
+    product_price_history(spark.createDataFrame([], RAW)).explain()
+    plan = capsys.readouterr().out
+    # The plan's first steps are its last lines.
+    assert plan.rindex("regexp_extract") < plan.rindex("HashAggregate")
+
+
 def message(i, queue, sent, *keys):
     # Notifications made up for the test.
     import json
