@@ -10,7 +10,7 @@ from basketflow.operators.raw_checks import store_name_variants
 from basketflow.operators.staging import money
 from basketflow.plans.clean_jobs import SCIENTIFIC
 from basketflow.sources.events import unroutable
-from basketflow.sources.files import read_clean_files, write_clean_files
+from basketflow.sources.files import CSV_READ_OPTIONS, read_clean_files, write_clean_files
 from basketflow.sources.rawtext import parse_lines
 from basketflow.sources.tables import CLEAN_FIELDS
 
@@ -32,6 +32,30 @@ def test_clean_files_keep_every_text(spark, tmp_path):
     assert got == {str(i): s for i, s in enumerate(stores)}
 
 
+def test_clean_files_are_read_as_spark_reads_them(spark, tmp_path):
+    names = ["in/a=1.csv", "in/a%20é.csv", "0010", None]
+    texts = ["plain", None, "", " ", 'a "b", c', "é, ü", "line\nbreak", "back\\slash", "\\N", "tab\tend ", '"']
+    rows = [(n, str(i), *[t] * 4, "1.00") for n in names for i, t in enumerate(texts)]
+    clean = spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in ("source_file", *CLEAN_FIELDS)))
+    folder = str(tmp_path / "clean")
+    write_clean_files(clean, folder)
+    (tmp_path / "clean" / "source_file=by-hand.csv").mkdir()
+    (tmp_path / "clean" / "source_file=by-hand.csv" / "x.csv").write_text('\n' + ",".join(CLEAN_FIELDS) + '\r\n1,2\r\n \n1,2,3,4,5,6,7\n"1,2')
+    got = read_clean_files(spark, folder)
+    want = spark.read.schema(got.schema).options(**CSV_READ_OPTIONS).csv(folder)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_many_small_clean_files_are_read_with_few_tasks(spark, tmp_path):
+    for i in range(500):
+        folder = tmp_path / f"source_file={i}.csv"
+        folder.mkdir()
+        (folder / "part.csv").write_text(",".join(CLEAN_FIELDS) + "\n" + f"{i},,,,,\n")
+    rows = read_clean_files(spark, str(tmp_path))
+    assert sorted(int(r.order_id) for r in rows.collect() if r.source_file == f"{r.order_id}.csv") == list(range(500))
+    assert rows.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_money_has_two_decimals_at_most(spark):
     texts = ["12", "12.5", "12.", ".5", "12.50000000000000", "12.00000000001", "12.001", "99999.99", "100000", "x", None]
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
