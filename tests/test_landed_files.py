@@ -2,7 +2,7 @@
 
 import os
 
-from basketflow.plans.transform_jobs import landed_files_to_clean_files
+from basketflow.plans.transform_jobs import landed_files_to_clean_files, transform_lines
 from basketflow.sources.rawtext import read_lines
 from basketflow.streaming.jobs import (clean_rows_written, hourly_current, hourly_store_revenue, quarantine_figures,
                                        quarantine_monitor, raw_to_clean)
@@ -47,6 +47,18 @@ def test_landed_files_become_clean_rows(spark, tmp_path):
     assert sorted(map(tuple, again)) == sorted(map(tuple, skipped))
 
 
+def test_landed_files_are_opened_once(spark, tmp_path):
+    opened = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        opened.add(1)
+        yield from batches
+
+    lines = spark.createDataFrame([("a.csv", 0, GOOD)], "source_file string, split long, line string").coalesce(1)
+    rows = transform_lines(lines.mapInArrow(count, lines.schema), str(tmp_path / "out"))
+    assert rows.count() == 2 and opened.value == 1
+
+
 def land(folder, files, stamp=1_600_000_000):
     for i, (name, lines) in enumerate(files.items()):
         path = folder / name
