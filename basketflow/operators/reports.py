@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketflow.session import materialize
+
 REVENUE = "decimal(17,2)"
 
 
@@ -87,13 +89,18 @@ def basket_size_distribution(transactions, orders) -> DataFrame:
 
 
 def order_name_sets(transactions, orders, products) -> DataFrame:
-    """Distinct (order_id, product_name) of lines whose order and product exist."""
+    """Distinct (order_id, product_name) of lines whose order and product exist.
+
+    They are stored, since counting pairs joins them with themselves: otherwise each task of that join would also hold
+    the tables of all steps before it, twice.
+    """
     ids = orders.select("order_id").distinct()
     names = products.select("product_id", "product_name")
-    return (transactions.select("order_id", "product_id")
+    sets = (transactions.select("order_id", "product_id")
             .join(ids, "order_id", "left_semi")
             .join(names, "product_id")
             .select("order_id", "product_name").distinct())
+    return materialize(sets, "order-sets")
 
 
 def pair_counts(sets: DataFrame, item: str = "product_name") -> DataFrame:

@@ -97,3 +97,12 @@ def test_an_order_of_the_most_popular_products_gets_five_more(spark):
     rows = [(f"o{i}-{k}", i, "2024-01-01") for i in range(70) for k in range(100 - i)] + [("new", i, "2024-03-05") for i in range(61)]
     got = M.recommend_next_items(spark.createDataFrame(rows, "order_id string, product_id long, datetime string"), "2024-03-01")
     assert [(r["rank"], r.product_id) for r in got.orderBy("rank").collect()] == [(i + 1, 60 + i) for i in range(5)]
+
+
+def test_pairs_are_counted_over_stored_sets(spark, capsys):
+    lines = spark.createDataFrame([("1", 1), ("1", 2), ("1", 2), ("2", 1), ("2", 2), ("3", 2), ("9", 1), ("1", 9)], "order_id string, product_id long")
+    orders = spark.createDataFrame([("1",), ("2",), ("3",), ("3",)], "order_id string")
+    pairs = R.product_pair_counts(lines, orders, spark.createDataFrame([(1, "Tea"), (2, "Latte")], "product_id long, product_name string"))
+    assert list(map(tuple, pairs.collect())) == [("Latte", "Tea", 2)]
+    pairs.explain()
+    assert "LeftSemi" not in capsys.readouterr().out
