@@ -3,6 +3,7 @@
 import os
 
 from basketflow.plans.transform_jobs import landed_files_to_clean_files, transform_lines
+from basketflow.session import quick_listing
 from basketflow.sources.rawtext import read_lines
 from basketflow.streaming.jobs import (clean_rows_written, hourly_current, hourly_store_revenue, quarantine_figures,
                                        quarantine_monitor, raw_to_clean)
@@ -27,6 +28,14 @@ def test_line_numbers_across_splits(spark, tmp_path):
     assert got == sorted((name, i, line) for name, lines in files.items() for i, line in enumerate(lines, 1))
 
 
+def test_files_are_listed_by_few_tasks(spark):
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    held = spark.conf.get(name)
+    with quick_listing(spark):
+        assert int(spark.conf.get(name)) == 4 * spark.sparkContext.defaultParallelism < int(held)
+    assert spark.conf.get(name) == held
+
+
 def test_landed_files_become_clean_rows(spark, tmp_path):
     # Sales and customers are made up for the test.
     good = '02/03/2021 09:00,Leeds ,Ada Test,"Large Latte - 2.45, Tea - 1.30",3.75,CARD,1234'
