corrected_warehouse_build: add up the products of a sale within its row

Symptom: The build spills to disk while it adds up the lines of each order, and shuffles all of them for it.
Evidence: On ten times the sf0.1 tables, with 8 tasks sharing a 1 GB heap, grouping by sale and product spilled 121 of 226 MB and wrote 174 of 655 MB of shuffle data. Its hash table held every line that a task read.
Fix: A sale has all of its pieces in one row, so they are now added up there, without a shuffle or a hash table.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1584 -> 1559 s, shuffle 7.13 -> 4.26 GB, spill 0.85 -> 0.00 GB, read 3.45 -> 2.84 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 973 -> 570 MB; at 6 GB of input CPU 7701 -> 7170 s, shuffle 44.26 -> 28.42 GB, spill 10.38 -> 0.71 GB, read 22.52 -> 19.88 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 2718 -> 907 MB; with hot keys, at 1 GB of input CPU 1589 -> 1333 s, shuffle 7.06 -> 4.09 GB, spill 1.22 -> 0.00 GB, read 2.65 -> 2.09 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 973 -> 537 MB.

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketflow.functions.items import anchored_name, anchored_price
@@ -62,6 +62,18 @@ def usual_store_names(sales: DataFrame) -> DataFrame:
     return texts.join(usual, "shop").select("store", "store_name")
 
 
+def order_lines(sales: DataFrame) -> DataFrame:
+    """One row per product of each sale: the number of its pieces, and the sum of their prices.
+
+    A sale holds all of its pieces, so they are added up within its row and no task has to keep the lines of other sales.
+    """
+    def line(name: Column) -> Column:
+        pieces = F.filter("items", lambda i: i["product_name"] == name)
+        amount = F.aggregate(pieces, F.lit(0).cast(AMOUNT), lambda total, i: (total + i["price"]).cast(AMOUNT))
+        return F.struct(name.alias("product_name"), F.size(pieces).alias("product_quantity"), amount.alias("transaction_price"))
+    return sales.select(*SALE, F.inline(F.transform(F.array_distinct("items.product_name"), line)))
+
+
 def rebuild_warehouse(raw: DataFrame) -> RebuiltWarehouse:
     """All tables of a new warehouse from raw sales, whatever the order of their files.
 
@@ -71,13 +83,11 @@ def rebuild_warehouse(raw: DataFrame) -> RebuiltWarehouse:
     """
     read = materialize(read_sales(raw), "read-sales")
     good = read.filter("reason is null")
-    lines = (good.select(*SALE, F.inline("items")).groupBy(*SALE, "product_name")
-             .agg(F.count("*").cast("int").alias("product_quantity"), F.sum("price").cast(AMOUNT).alias("transaction_price")))
     last = F.max(F.struct(F.col("price") >= 0, "sale_time", -F.col("price"), "price")).alias("last")
     prices = good.select("sale_time", F.inline("items")).groupBy("product_name").agg(last)
     products = with_sequence(prices.select("product_name", F.col("last.price").alias("product_price")), ["product_name"], "product_id")
     orders = (good.join(usual_store_names(good), "store")
               .select(*SALE, "sale_time", "store_name", F.col("total").cast(AMOUNT).alias("total_amount_spent")))
     return RebuiltWarehouse(products.select("product_id", "product_name", "product_price"), orders,
-                            lines.join(products, "product_name").select(*SALE, "product_id", "product_quantity", "transaction_price"),
+                            order_lines(good).join(products, "product_name").select(*SALE, "product_id", "product_quantity", "transaction_price"),
                             read.filter("reason is not null").select(*SALE, "reason"))

@@ -63,6 +63,15 @@ def test_copies_of_a_line_count_once_in_a_new_warehouse(spark):
     assert content(rebuild_warehouse(landed(spark, [*rows, rows[0], rows[0]]))) == content(rebuild_warehouse(landed(spark, rows)))
 
 
+def test_the_pieces_of_a_sale_are_added_up_within_its_row(spark, capsys):
+    built = rebuild_warehouse(landed(spark, [sale("a.csv", 1, basket="Tea - 1.30, Bun - 2.00, Tea - -0.30, T-ea - 1.00, Tea - 1.30"), sale("a.csv", 2)]))
+    lines, _, _, _ = content(built)
+    assert [line[:2] + line[3:] for line in lines] == [("a.csv", 1, "Bun", 1, "2.00"), ("a.csv", 1, "T-Ea", 1, "1.00"), ("a.csv", 1, "Tea", 3, "2.30"),
+                                                       ("a.csv", 2, "Tea", 1, "1.30")]
+    built.transactions.explain()
+    assert "hashpartitioning(source_file" not in capsys.readouterr().out
+
+
 def test_a_replayed_file_is_found_among_copies_of_its_lines(spark):
     first = [sale("a.csv", 1), sale("a.csv", 2, store="York")]
     resent = [("b.csv", *r[1:]) for r in first]
