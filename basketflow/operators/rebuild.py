corrected_warehouse_build: find last prices without sorting all pieces

Symptom: Each task sorts all pieces that it reads, to find the price last charged for each product.
Evidence: On ten times the sf0.1 tables, with 8 tasks sharing a 1 GB heap, this step held 59 MB in a task and spilled 15 to 27 MB. Spark can't keep the largest struct of a group in a hash table.
Fix: The last sale at each price of a product is found first, which a small hash table can hold. Only these few rows are compared as structs.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1584 -> 1559 s, shuffle 7.13 -> 4.26 GB, spill 0.85 -> 0.00 GB, read 3.45 -> 2.84 GB, longest task 22 -> 26 s, peak JVM execution memory of a task 973 -> 570 MB; at 6 GB of input CPU 7701 -> 7170 s, shuffle 44.26 -> 28.42 GB, spill 10.38 -> 0.71 GB, read 22.52 -> 19.88 GB, longest task 43 -> 43 s, peak JVM execution memory of a task 2718 -> 907 MB; with hot keys, at 1 GB of input CPU 1589 -> 1333 s, shuffle 7.06 -> 4.09 GB, spill 1.22 -> 0.00 GB, read 2.65 -> 2.09 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 973 -> 537 MB.

@@ -74,6 +74,14 @@ def order_lines(sales: DataFrame) -> DataFrame:
     return sales.select(*SALE, F.inline(F.transform(F.array_distinct("items.product_name"), line)))
 
 
+def last_prices(sales: DataFrame) -> DataFrame:
+    """The price last charged for each product: the lowest of that minute, and a refund only where nothing else was charged."""
+    # The last sale at each price is found first, in a small hash table; for the largest struct Spark would sort all pieces.
+    charged = sales.select("sale_time", F.inline("items")).groupBy("product_name", "price").agg(F.max("sale_time").alias("sale_time"))
+    last = F.max(F.struct(F.col("price") >= 0, "sale_time", -F.col("price"), "price")).alias("last")
+    return charged.groupBy("product_name").agg(last).select("product_name", F.col("last.price").alias("product_price"))
+
+
 def rebuild_warehouse(raw: DataFrame) -> RebuiltWarehouse:
     """All tables of a new warehouse from raw sales, whatever the order of their files.
 
@@ -83,9 +91,7 @@ def rebuild_warehouse(raw: DataFrame) -> RebuiltWarehouse:
     """
     read = materialize(read_sales(raw), "read-sales")
     good = read.filter("reason is null")
-    last = F.max(F.struct(F.col("price") >= 0, "sale_time", -F.col("price"), "price")).alias("last")
-    prices = good.select("sale_time", F.inline("items")).groupBy("product_name").agg(last)
-    products = with_sequence(prices.select("product_name", F.col("last.price").alias("product_price")), ["product_name"], "product_id")
+    products = with_sequence(last_prices(good), ["product_name"], "product_id")
     orders = (good.join(usual_store_names(good), "store")
               .select(*SALE, "sale_time", "store_name", F.col("total").cast(AMOUNT).alias("total_amount_spent")))
     return RebuiltWarehouse(products.select("product_id", "product_name", "product_price"), orders,

@@ -1,10 +1,11 @@
 """A warehouse built anew, corrected prices and names, and the reports beside them, on small tables worked out by hand."""
 
 import datetime as dt
+import re
 from decimal import Decimal as D
 
 from basketflow.operators.raw_checks import replayed_files
-from basketflow.operators.rebuild import rebuild_warehouse
+from basketflow.operators.rebuild import last_prices, rebuild_warehouse
 from basketflow.operators.repair import full_product_names, repair_misread_prices
 from basketflow.operators.reports import half_loaded_files, revenue_change_breakdown
 from basketflow.sources.warehouse import ORDERS, PRODUCTS, SCHEMAS, TRANSACTIONS
@@ -72,6 +73,17 @@ def test_the_pieces_of_a_sale_are_added_up_within_its_row(spark, capsys):
     assert "hashpartitioning(source_file" not in capsys.readouterr().out
 
 
+def test_the_last_price_is_found_without_sorting_all_pieces(spark, capsys):
+    sales = spark.createDataFrame([
+        (NOON, [("Tea", D("1.50")), ("Tea", D("1.30")), ("Pie", D("-3.00"))]), (NOON - dt.timedelta(1), [("Tea", D("1.10")), ("Pie", D("-2.00"))]),
+        (NOON + dt.timedelta(1), [("Tea", D("-1.30")), ("Bun", D("0.00"))]), (NOON, [])],
+        "sale_time timestamp_ntz, items array<struct<product_name string, price decimal(9,2)>>")
+    prices = last_prices(sales)
+    assert {r.product_name: str(r.product_price) for r in prices.collect()} == {"Tea": "1.30", "Pie": "-3.00", "Bun": "0.00"}
+    prices.explain()
+    assert re.search(r"HashAggregate\(keys=\[product_name#\d+, price#\d+], functions=\[partial_max\(sale_time", capsys.readouterr().out)
+
+
 def test_a_replayed_file_is_found_among_copies_of_its_lines(spark):
     first = [sale("a.csv", 1), sale("a.csv", 2, store="York")]
     resent = [("b.csv", *r[1:]) for r in first]
