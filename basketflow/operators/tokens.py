transform_sales_anonymous: leave rejected files out before parsing baskets

Symptom: The anonymous transform shuffles far more than it reads.
Evidence: On ten times the sf0.1 tables, 337 of 590 MB of shuffle data were sales with their parsed pieces, sent by file only to drop a few files. Spark didn't know how few they were until it had shuffled all sales.
Fix: The names of the rejected files are stored first, so Spark broadcasts them if they are small by its own limit and otherwise joins unparsed sales. Pieces are parsed after the join, and the landing time is no longer carried along.
Effect: at 1 GB of input CPU 1721 -> 1272 s, shuffle 6.26 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.32 GB, longest task 58 -> 41 s, peak JVM execution memory of a task 537 -> 503 MB; at 6 GB of input CPU 9253 -> 4940 s, shuffle 38.25 -> 17.07 GB, spill 6.21 -> 6.29 GB, read 7.50 -> 7.49 GB, longest task 149 -> 80 s, peak JVM execution memory of a task 1007 -> 1007 MB; with hot keys, at 1 GB of input CPU 1741 -> 1265 s, shuffle 6.26 -> 2.76 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.32 GB, longest task 60 -> 43 s, peak JVM execution memory of a task 537 -> 503 MB.

@@ -17,6 +17,7 @@ from basketflow.functions.items import item_name, item_price
 from basketflow.functions.text import split_basket, title_case
 from basketflow.operators.sequence import with_sequence
 from basketflow.operators.transform import all_present
+from basketflow.session import materialize
 
 # Token characters: digits 2-9, upper case without I and O, lower case without l.
 TOKEN_ALPHABET = "23456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz"
@@ -62,17 +63,19 @@ def anonymous_sales(raw: DataFrame, key: int | None = None) -> DataFrame:
     return with_tokens(kept, key)
 
 
+def basket_pieces(sales: DataFrame) -> DataFrame:
+    """One row per basket piece, with its position, name and price."""
+    piece = F.posexplode(split_basket("basket_items")).alias("pos", "item")
+    return sales.select("*", piece).select("*", item_name("item").alias("product_name"), item_price("item").alias("price"))
+
+
 def transform_sales_anonymous(raw: DataFrame, key: int | None = None) -> DataFrame:
     """Anonymous item rows: raw times and texts, the token as order id, whole files or nothing."""
-    sales = (anonymous_sales(raw, key)
-             .withColumn("basket_items", title_case("basket_items"))
-             .withColumn("pieces", F.transform(split_basket("basket_items"), lambda p, i: F.struct(
-                 (i + 1).alias("item_pos"), p.alias("item"), item_name(p).alias("product_name"),
-                 item_price(p).alias("price")))))
-    bad = F.exists("pieces", lambda s: s["product_name"].isNull() | s["price"].isNull())
-    rejected = sales.filter(bad).select("source_file").distinct()
-    good = sales.join(rejected, "source_file", "left_anti")
-    return good.select("source_file", "line_no", "order_token", "timestamp", "store", "basket_items",
-                       "total_price", "cash_or_card", F.inline("pieces")).select(
-        "source_file", "line_no", "item_pos", "order_token", "timestamp", "store", "basket_items",
+    sales = anonymous_sales(raw.drop("landed_at"), key).withColumn("basket_items", title_case("basket_items"))
+    # Stored first, so Spark knows how few the rejected files are, and takes their sales out before it parses and without
+    # shuffling the others.
+    rejected = materialize(basket_pieces(sales).filter("product_name is null or price is null").select("source_file").distinct(),
+                           "rejected-files")
+    return basket_pieces(sales.join(rejected, "source_file", "left_anti")).select(
+        "source_file", "line_no", (F.col("pos") + 1).alias("item_pos"), "order_token", "timestamp", "store", "basket_items",
         "total_price", "cash_or_card", "item", "product_name", "price")

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from basketflow.operators import tokens as T
 from conftest import data_dir
+from test_lost_sales import SCHEMA as RAW, sale
 
 
 def test_permutation_is_a_bijection_on_a_sample(spark):
@@ -32,3 +33,16 @@ def test_anonymous_transform_holds_no_personal_data(spark):
     assert "customer_name" not in df.columns and "card_number" not in df.columns
     per_sale = df.groupBy("source_file", "line_no").agg(F.count_distinct("order_token").alias("n"))
     assert per_sale.filter("n != 1").count() == 0
+
+
+def test_rejected_files_are_left_out_without_shuffling_the_sales(spark, capsys):
+    rows = [sale("a.csv", 1, basket="TEA - 1.30,bun - 2.00,bun - 2.00"), sale("a.csv", 2, name=None), sale("a.csv", 3, basket=None),
+            # One piece without a price keeps the whole file out; one without a name, or an empty one, does too.
+            sale("b.csv", 1), sale("b.csv", 2, basket="Tea - 1.30,Bun"), sale("c.csv", 1, basket="1.30"), sale("d.csv", 1, basket="Tea - 1.30,")]
+    items = T.transform_sales_anonymous(spark.createDataFrame(rows, RAW))
+    got = sorted(tuple(r[c] for c in ("source_file", "line_no", "item_pos", "basket_items", "item", "product_name", "price")) for r in items.collect())
+    basket = "Tea - 1.30,Bun - 2.00,Bun - 2.00"
+    assert got == [("a.csv", 1, 1, basket, "Tea - 1.30", "Tea", "1.30"), ("a.csv", 1, 2, basket, "Bun - 2.00", "Bun", "2.00"),
+                   ("a.csv", 1, 3, basket, "Bun - 2.00", "Bun", "2.00"), ("a.csv", 2, 1, "Tea - 1.30", "Tea - 1.30", "Tea", "1.30")]
+    items.explain()
+    assert "hashpartitioning(source_file" not in capsys.readouterr().out
